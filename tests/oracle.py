@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -16,7 +17,12 @@ def duck(source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+        path = f"{source_dir}/{name}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
@@ -24,7 +30,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value != 0 else decimal.Decimal(0)
     if isinstance(value, dt.datetime):
@@ -37,7 +43,15 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, repr(v)) for v in row)
+    return tuple((v is None, repr(round(v, 4) if isinstance(v, float) else v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
@@ -57,4 +71,4 @@ def assert_same(df, source_dir: str, sql: str):
     want = sql_rows(source_dir, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _same(g, w), f"row {i}: {g} != {w}"
