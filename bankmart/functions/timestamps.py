@@ -30,7 +30,7 @@ def parse_utc_text(text: Column) -> Column:
     Impossible dates such as ``2024-02-30`` and any other form give NULL; nothing
     raises, even with ANSI mode on.
     """
-    pattern = F.lit(TIMESTAMP_TEXT_PATTERN)
+    pattern = TIMESTAMP_TEXT_PATTERN
     matches = text.rlike(TIMESTAMP_TEXT_PATTERN)
     day = F.regexp_extract(text, pattern, 1)
     clock = F.regexp_extract(text, pattern, 2)
