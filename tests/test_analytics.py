@@ -140,4 +140,3 @@ def test_segment_spend_share_matches_brute_force(spark, data_root):
     assert set(got) == set(spend)
     for k, v in spend.items():
         assert got[k][0] == v
-    del cust_ops
