@@ -7,9 +7,10 @@ Every layer is Parquet under one root folder (on shared storage in a cluster):
   upsert or replace writes snapshot ``n + 1`` next to ``n`` and only then appends
   a row to the commit log, so a failed or interrupted load never damages the
   current table, and a restarted load sees exactly the committed state.
-* ``meta/commits`` - append-only log ``(table, version, path, batch, committed_at)``;
-  the current snapshot of a table is its highest committed version. ``batch`` lets a
-  sequenced load (for example numbered extracts) resume after its last applied batch.
+* ``meta/commits`` - append-only log ``(table, version, path, batch, committed_at,
+  mark_column, mark)``; the current snapshot of a table is its highest committed
+  version. ``batch`` lets a sequenced load (for example numbered extracts) resume
+  after its last applied batch; ``mark`` is the snapshot's high-water mark.
 * ``meta/ingestion_metrics`` - append-only load metrics, one row per table per run.
 * ``mart/<name>`` - marts, rebuilt in full on each run.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("batch", T.LongType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("mark_column", T.StringType(), True),
+    T.StructField("mark", T.TimestampNTZType(), True),
 ])
 
 
@@ -58,6 +61,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str, int | None]] = {}
+        self._marks: dict[str, tuple[str | None, object]] = {}
         self._made_this_run: set[str] = set()
 
     # ----------------------------------------------------------------- paths
@@ -101,12 +105,14 @@ class Warehouse:
         if commits is None:
             return None
         row = (commits.where(F.col("table") == table)
-               .orderBy(F.desc("version")).select("version", "path", "batch").first())
+               .orderBy(F.desc("version"))
+               .select("version", "path", "batch", "mark_column", "mark").first())
         if row is None:
             return None
         state = (int(row["version"]), row["path"],
                  None if row["batch"] is None else int(row["batch"]))
         self._current[table] = state
+        self._marks[table] = (row["mark_column"], row["mark"])
         return state
 
     def raw_exists(self, table: str) -> bool:
@@ -118,17 +124,40 @@ class Warehouse:
             raise LookupError(f"raw table {table!r} does not exist in {self.root}")
         return self.spark.read.parquet(state[1])
 
-    def commit_raw(self, table: str, df: DataFrame, batch: int | None = None) -> int:
-        """Write ``df`` as the next raw snapshot of ``table`` and commit it."""
+    def raw_mark(self, table: str, column: str):
+        """``(known, mark)``: the high-water mark of ``column`` recorded at commit time."""
+        if self.current(table) is None:
+            return False, None
+        recorded_column, mark = self._marks.get(table, (None, None))
+        return recorded_column == column, mark
+
+    def commit_raw(self, table: str, df: DataFrame, batch: int | None = None,
+                   mark_column: str | None = None) -> int:
+        """Write ``df`` as the next raw snapshot of ``table`` and commit it.
+
+        With ``mark_column`` the snapshot's greatest value of that column is
+        observed during the write and recorded with the commit, so the next
+        incremental load knows its high-water mark without scanning raw.
+        """
         previous = self.current(table)
         version = 1 if previous is None else previous[0] + 1
         path = self.raw_version_path(table, version)
-        df.write.mode("overwrite").parquet(path)
+        mark = None
+        if mark_column and mark_column in df.columns:
+            obs = Observation(f"mark_{table}_{version}")
+            df.observe(obs, F.max(F.col(mark_column).cast("timestamp_ntz")).alias("m")) \
+                .write.mode("overwrite").parquet(path)
+            mark = obs.get.get("m")
+        else:
+            mark_column = None
+            df.write.mode("overwrite").parquet(path)
         self._made_this_run.add(path)
         now = _dt.datetime.now(_dt.timezone.utc)
-        row = self.spark.createDataFrame([(table, version, path, batch, now)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(table, version, path, batch, now, mark_column, mark)],
+                                         COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._current[table] = (version, path, batch)
+        self._marks[table] = (mark_column, mark)
         if previous is not None and previous[1] in self._made_this_run:
             _delete_path(self.spark, previous[1])
             self._made_this_run.discard(previous[1])
