@@ -94,7 +94,6 @@ def rule_violations(df: DataFrame, predicate: str) -> DataFrame:
 
 def run_suite(stg_users: DataFrame, stg_loans: DataFrame) -> DataFrame:
     """The nine declared tests: ``(model, test, column, failures, passed)``."""
-    spark = stg_users.sparkSession
     user_counts = stg_users.agg(
         F.count_if(F.col("user_id").isNull()).alias("user_id_nulls"),
         F.count_if(F.col("email").isNull()).alias("email_nulls"))
@@ -129,7 +128,6 @@ def run_suite(stg_users: DataFrame, stg_loans: DataFrame) -> DataFrame:
                                             "amount_not_positive")]),
     ]
     result = reduce(DataFrame.unionByName, parts)
-    del spark
     return result.select("model", "test", "column", F.col("failures").cast("long"),
                          (F.col("failures") == 0).alias("passed"))
 

@@ -20,6 +20,19 @@ class ParquetSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table, which the file stream source accepts whether the
+        table is a single file or a folder of part files."""
+        return f"{self.root.rstrip('/')}/{name}.[p]arquet"
+
+    def read_stream(self, spark: SparkSession, name: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a file stream (schema taken from the Parquet footers)."""
+        reader = spark.readStream.schema(self.read(spark, name).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(self.stream_path(name))
+
 
 @dataclass(frozen=True)
 class JdbcSource:
