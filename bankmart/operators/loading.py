@@ -26,11 +26,27 @@ def incremental_filter(batch: DataFrame, column: str, mark) -> DataFrame:
     return batch.where(F.col(column) > F.lit(mark))
 
 
-def conflicting_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keys held twice by ``batch`` that ``target`` already holds."""
-    dup = (batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > 1).select(key))
-    return dup.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+def repeated_keys(batch: DataFrame, key: str) -> DataFrame:
+    """Non-NULL keys the batch holds more than once."""
+    return (batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(key))
+
+
+def conflicting_keys(target: DataFrame, batch: DataFrame, key: str, limit: int = 10000) -> list:
+    """Keys held twice by ``batch`` that ``target`` already holds.
+
+    Only the batch is aggregated; the target is probed just for the repeated keys
+    (an ``IN`` filter pushed to the scan), so the check never reads every target key.
+    Past ``limit`` repeated keys the probe becomes a semi-join.
+    """
+    repeated = [r[key] for r in repeated_keys(batch, key).limit(limit + 1).collect()]
+    if not repeated:
+        return []
+    if len(repeated) <= limit:
+        held = target.where(F.col(key).isin(repeated)).select(key).distinct()
+    else:
+        held = target.select(key).join(repeated_keys(batch, key), key, "left_semi").distinct()
+    return [r[key] for r in held.limit(5).collect()]
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, table: str = "target") -> DataFrame:
@@ -45,9 +61,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, table: str = "target")
     missing = [c for c in target.columns if c not in batch.columns]
     if missing:
         raise MissingTargetColumnsError(f"table {table}: batch lacks columns {missing}")
-    conflicts = conflicting_keys(target, batch, key).limit(5).collect()
-    if conflicts:
-        keys = [r[key] for r in conflicts]
+    keys = conflicting_keys(target, batch, key)
+    if keys:
         raise DuplicateKeyError(
             f"table {table}: batch holds keys more than once that the target holds: {keys}")
     batch = batch.select(*target.columns)
