@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.timestamps import coerce_columns
 from bankmart.operators import loading, marts, quality, staging
 from bankmart.sources.tables import ParquetSource
-from bankmart.sources.warehouse import METRICS_SCHEMA, Warehouse
+from bankmart.sources.warehouse import METRICS_SCHEMA, Warehouse, literal_rows
 from bankmart.specs import DEFAULT_SPECS, LOANS_COLUMNS, TableSpec, spec_for
 
 log = logging.getLogger("bankmart.loads")
@@ -35,10 +35,6 @@ class LoadError(RuntimeError):
     """A table failed to load; earlier tables of the run stay loaded."""
 
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc)
-
-
 def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> int:
     """Write the batch to landing, counting rows and NULL marks in the same pass."""
     date_cols = [c for c in spec.date_columns if c in batch.columns]
@@ -54,16 +50,16 @@ def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> int:
     return int(values.get("rows", 0))
 
 
-def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None = None) -> None:
-    """Create, replace or upsert raw from landing as a new snapshot."""
+def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple) -> tuple:
+    """Create, replace or upsert raw from landing as a new snapshot; commits the
+    snapshot together with the load's metrics row, which it returns."""
     landing = wh.read_landing(spec.name)
     if not wh.raw_exists(spec.name) or spec.replaces:
-        wh.commit_raw(spec.name, landing, batch_id, spec.timestamp_column)
-        return
+        return wh.commit_raw(spec.name, landing, batch_id, spec.timestamp_column, load)
     if not spec.primary_key:
         raise LoadError(f"table {spec.name}: merge needs a primary key")
     merged = loading.upsert(wh.read_raw(spec.name), landing, spec.primary_key, spec.name)
-    wh.commit_raw(spec.name, merged, batch_id, spec.timestamp_column)
+    return wh.commit_raw(spec.name, merged, batch_id, spec.timestamp_column, load)
 
 
 def _mark(wh: Warehouse, spec: TableSpec):
@@ -103,12 +99,9 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
     extracted = time.monotonic() - started
     if stop_after_landing:
         return None
-    _apply(wh, spec, batch_id)
-    stamp = _now()
-    row = (spec.name, rows, float(extracted), float(time.monotonic() - started), stamp)
-    wh.append_metrics([row])
+    row = _apply(wh, spec, batch_id, (rows, extracted, started))
     if check_rowcount:
-        _check_rowcount(wh, spec, stamp)
+        _check_rowcount(wh, spec, row[4])
     return row
 
 
@@ -127,7 +120,7 @@ def ingest(spark: SparkSession, source, wh: Warehouse, specs=DEFAULT_SPECS) -> D
             rows.append(load_batch(spark, wh, source.read(spark, spec.name), spec, started))
         except Exception as exc:
             raise LoadError(f"table {spec.name}: load failed: {exc}") from exc
-    return spark.createDataFrame(rows, METRICS_SCHEMA)
+    return literal_rows(spark, rows, METRICS_SCHEMA)
 
 
 def extract_sequence(extracts: DataFrame) -> list[int]:

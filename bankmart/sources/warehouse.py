@@ -8,16 +8,20 @@ Every layer is Parquet under one root folder (on shared storage in a cluster):
   a row to the commit log, so a failed or interrupted load never damages the
   current table, and a restarted load sees exactly the committed state.
 * ``meta/commits`` - append-only log ``(table, version, path, batch, committed_at,
-  mark_column, mark)``; the current snapshot of a table is its highest committed
-  version. ``batch`` lets a sequenced load (for example numbered extracts) resume
-  after its last applied batch; ``mark`` is the snapshot's high-water mark.
-* ``meta/ingestion_metrics`` - append-only load metrics, one row per table per run.
+  mark_column, mark, rows_extracted, extraction_time_sec, load_time_sec)``; the
+  current snapshot of a table is its highest committed version. ``batch`` lets a
+  sequenced load (for example numbered extracts) resume after its last applied
+  batch; ``mark`` is the snapshot's high-water mark. A load's commit row also
+  carries its metrics, so the load-metrics log (one row per table per run, see
+  :meth:`Warehouse.read_metrics`) is written in the same atomic append as the
+  commit: a load is either committed with its metrics or not at all.
 * ``mart/<name>`` - marts, rebuilt in full on each run.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,9 +44,22 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("mark_column", T.StringType(), True),
     T.StructField("mark", T.TimestampNTZType(), True),
+    T.StructField("rows_extracted", T.LongType(), True),
+    T.StructField("extraction_time_sec", T.DoubleType(), True),
+    T.StructField("load_time_sec", T.DoubleType(), True),
 ])
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame built from literals in the JVM (no Python-side serialization)."""
+    frames = [spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                      for v, f in zip(row, schema.fields)]) for row in rows]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def _delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder through the Hadoop file system (works for HDFS, S3, local)."""
     try:
@@ -74,10 +91,6 @@ class Warehouse:
     def mart_path(self, name: str) -> str:
         return f"{self.root}/mart/{name}"
 
-    @property
-    def metrics_path(self) -> str:
-        return f"{self.root}/meta/ingestion_metrics"
-
     @property
     def commits_path(self) -> str:
         return f"{self.root}/meta/commits"
@@ -132,12 +145,16 @@ class Warehouse:
         return recorded_column == column, mark
 
     def commit_raw(self, table: str, df: DataFrame, batch: int | None = None,
-                   mark_column: str | None = None) -> int:
+                   mark_column: str | None = None, load: tuple | None = None) -> tuple:
         """Write ``df`` as the next raw snapshot of ``table`` and commit it.
 
         With ``mark_column`` the snapshot's greatest value of that column is
         observed during the write and recorded with the commit, so the next
         incremental load knows its high-water mark without scanning raw.
+        ``load`` is ``(rows_extracted, extraction_time_sec, started)`` of the load
+        that produced the snapshot (``started`` a ``time.monotonic()`` value); it
+        is recorded as the load's metrics. Returns the metrics row
+        ``(table, rows_extracted, extraction_time_sec, load_time_sec, timestamp)``.
         """
         previous = self.current(table)
         version = 1 if previous is None else previous[0] + 1
@@ -153,26 +170,31 @@ class Warehouse:
             df.write.mode("overwrite").parquet(path)
         self._made_this_run.add(path)
         now = _dt.datetime.now(_dt.timezone.utc)
-        row = self.spark.createDataFrame([(table, version, path, batch, now, mark_column, mark)],
-                                         COMMIT_SCHEMA)
+        rows, extracted, loaded = None, None, None
+        if load is not None:
+            rows, extracted = int(load[0]), float(load[1])
+            loaded = float(time.monotonic() - load[2])
+        row = literal_rows(
+            self.spark,
+            [(table, version, path, batch, now, mark_column, mark, rows, extracted, loaded)],
+            COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._current[table] = (version, path, batch)
         self._marks[table] = (mark_column, mark)
         if previous is not None and previous[1] in self._made_this_run:
             _delete_path(self.spark, previous[1])
             self._made_this_run.discard(previous[1])
-        return version
+        return (table, rows, extracted, loaded, now)
 
     # ------------------------------------------------------------------ meta
-    def append_metrics(self, rows: list[tuple]) -> None:
-        df = self.spark.createDataFrame(rows, METRICS_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.metrics_path)
-
     def read_metrics(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(METRICS_SCHEMA).parquet(self.metrics_path)
-        except AnalysisException:
+        """The load-metrics log: one row per committed load."""
+        commits = self._read_commits()
+        if commits is None:
             return self.spark.createDataFrame([], METRICS_SCHEMA)
+        return (commits.where(F.col("rows_extracted").isNotNull())
+                .select("table", "rows_extracted", "extraction_time_sec", "load_time_sec",
+                        F.col("committed_at").alias("timestamp")))
 
     # ----------------------------------------------------------------- marts
     def write_mart(self, df: DataFrame, name: str) -> None:
