@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.rules import month_start, zero_if_null
 from bankmart.functions.text import category_key
 from bankmart.functions.timestamps import epoch_micros
+from bankmart.session import ensure_checkpoint_dir
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 
@@ -37,6 +38,7 @@ def with_category_key(df: DataFrame, column: str = "category",
 
     The key is computed once per distinct spelling (a small table) and joined
     back, so the Python key function runs on a handful of values, not every row.
+    Apply it before deduplicating, so the spellings come from one narrow scan.
     """
     spellings = (df.select(column).where(F.col(column).isNotNull()).distinct()
                  .withColumn(out, category_key(F.col(column))))
@@ -53,8 +55,7 @@ def category_normalization(cards: DataFrame) -> DataFrame:
 
 def monthly_spend_by_category(cards: DataFrame) -> DataFrame:
     """Spend, transactions and users per calendar month and category key."""
-    rows = dedup_by_id(cards).where(F.col("transaction_date").isNotNull())
-    rows = with_category_key(rows)
+    rows = dedup_by_id(with_category_key(cards)).where(F.col("transaction_date").isNotNull())
     return (rows.groupBy(month_start(F.col("transaction_date")).alias("month"), "category_key")
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  zero_if_null(F.sum("amount")).alias("total_amount"),
@@ -91,9 +92,8 @@ def rolling_spend(cards: DataFrame, days: int = 30) -> DataFrame:
 
 def top_categories_per_user(cards: DataFrame, k: int = 3) -> DataFrame:
     """Each user's ``k`` categories with the highest spend (ties by key)."""
-    rows = dedup_by_id(cards).where(F.col("user_id").isNotNull() & F.col("category").isNotNull()
-                                    & F.col("amount").isNotNull())
-    rows = with_category_key(rows)
+    rows = dedup_by_id(with_category_key(cards)).where(
+        F.col("user_id").isNotNull() & F.col("category").isNotNull() & F.col("amount").isNotNull())
     spend = rows.groupBy("user_id", "category_key").agg(F.sum("amount").alias("spend"))
     order = Window.partitionBy("user_id").orderBy(F.desc("spend"), F.asc("category_key"))
     ranked = spend.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -115,39 +115,49 @@ def _gap_exceeds(earlier: Column, later: Column, micros: int) -> Column:
 def sessions(cards: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per-user purchase sessions split by more than ``gap_minutes`` without a purchase.
 
-    Each (user, day) is processed on its own: a purchase starts a session when it
-    follows the previous purchase of the day by more than the gap. Whether a day's
-    first purchase starts a session, and which session it otherwise continues,
-    come from a per-(user, day) summary windowed over each user's days.
+    Purchases are windowed per (user, day) and reduced to day *fragments*: runs
+    within one day with no gap above the limit (this grouping reuses the window's
+    partitioning, so it adds no shuffle). Every fragment but a day's first starts a
+    session; whether a day's first fragment continues the previous active day is
+    settled on a per-(user, day) summary windowed over each user's days, which has
+    at most one row per active day however heavy the account.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     rows = _purchases(cards).withColumn("day", F.to_date("ts"))
     in_day = Window.partitionBy("user_id", "day").orderBy("ts", "id")
-    rows = rows.withColumn("_prev", F.lag("ts").over(in_day))
-    rows = rows.withColumn("_local_start", F.col("_prev").isNotNull()
-                           & _gap_exceeds(F.col("_prev"), F.col("ts"), gap))
-
-    days = rows.groupBy("user_id", "day").agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-        F.max(F.when(F.col("_local_start"), F.col("ts"))).alias("_last_local_start"))
+    prev = F.lag("ts").over(in_day)
+    starts = prev.isNull() | _gap_exceeds(prev, F.col("ts"), gap)
+    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_frag", F.max(F.when(starts, F.col("ts"))).over(running))
+    frags = rows.groupBy("user_id", "day", "_frag").agg(
+        F.max("ts").alias("_frag_end"), F.count(F.lit(1)).alias("_n"),
+        F.sum("amount").alias("_amount"))
+
+    # Fragments feed both the day summary and the final grouping; checkpointing them
+    # to the shared folder keeps the purchases from being deduplicated twice.
+    ensure_checkpoint_dir(frags.sparkSession)
+    frags = frags.checkpoint(eager=True)
+    days = frags.groupBy("user_id", "day").agg(
+        F.min("_frag").alias("_first"), F.max("_frag_end").alias("_last"),
+        F.max("_frag").alias("_last_frag"), F.count(F.lit(1)).alias("_n_frags"))
     by_day = Window.partitionBy("user_id").orderBy("day")
     prev_last = F.lag("_last").over(by_day)
     days = days.withColumn("_day_starts", prev_last.isNull()
                            | _gap_exceeds(prev_last, F.col("_first"), gap))
-    days = days.withColumn("_latest_start", F.greatest(
-        F.col("_last_local_start"), F.when(F.col("_day_starts"), F.col("_first"))))
-    days = days.withColumn("_carry", F.max("_latest_start").over(
+    latest_start = F.greatest(F.when(F.col("_n_frags") > 1, F.col("_last_frag")),
+                              F.when(F.col("_day_starts"), F.col("_first")))
+    days = days.withColumn("_carry", F.max(latest_start).over(
         by_day.rowsBetween(Window.unboundedPreceding, -1)))
 
-    rows = rows.join(days.select("user_id", "day", "_day_starts", "_carry"), ["user_id", "day"])
-    is_start = F.col("_local_start") | (F.col("_prev").isNull() & F.col("_day_starts"))
-    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("session_start", F.coalesce(
-        F.max(F.when(is_start, F.col("ts"))).over(running), F.col("_carry")))
-    return (rows.groupBy("user_id", "session_start")
-            .agg(F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_transactions"),
-                 zero_if_null(F.sum("amount")).alias("total_amount"))
+    frags = frags.join(days.select("user_id", "day", "_first", "_day_starts", "_carry"),
+                       ["user_id", "day"])
+    continues = (F.col("_frag") == F.col("_first")) & ~F.col("_day_starts")
+    frags = frags.withColumn("session_start",
+                             F.when(continues, F.col("_carry")).otherwise(F.col("_frag")))
+    return (frags.groupBy("user_id", "session_start")
+            .agg(F.max("_frag_end").alias("session_end"),
+                 F.sum("_n").alias("n_transactions"),
+                 zero_if_null(F.sum("_amount")).alias("total_amount"))
             .select("user_id", "session_start", "session_end", "n_transactions", "total_amount"))
 
 
@@ -159,14 +169,15 @@ def burst_counts(purchases: DataFrame, window_minutes: int = 10) -> DataFrame:
     context rows, so windows that start before midnight stay exact.
     """
     span = window_minutes * MICROS_PER_MINUTE
-    base = purchases.select("id", "user_id", "ts", F.to_date("ts").alias("day"),
-                            F.lit(False).alias("_context"))
-    next_midnight = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
-    tail = (base.where(F.timestamp_diff("MICROSECOND", F.col("ts"), next_midnight)
-                       <= F.lit(span))
-            .select("id", "user_id", "ts", F.date_add(F.col("day"), 1).alias("day"),
-                    F.lit(True).alias("_context")))
-    rows = base.unionByName(tail).withColumn("_us", epoch_micros(F.col("ts")))
+    day = F.to_date("ts")
+    next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
+    in_tail = F.timestamp_diff("MICROSECOND", F.col("ts"), next_midnight) <= F.lit(span)
+    own = F.struct(day.alias("day"), F.lit(False).alias("_context"))
+    carried = F.struct(F.date_add(day, 1).alias("day"), F.lit(True).alias("_context"))
+    copies = F.when(in_tail, F.array(own, carried)).otherwise(F.array(own))
+    rows = (purchases.select("id", "user_id", "ts", F.explode(copies).alias("_c"))
+            .select("id", "user_id", "ts", "_c.day", "_c._context")
+            .withColumn("_us", epoch_micros(F.col("ts"))))
     frame = Window.partitionBy("user_id", "day").orderBy("_us").rangeBetween(-span, 0)
     counted = rows.withColumn("n_in_window", F.count(F.lit(1)).over(frame))
     return counted.where(~F.col("_context")).select("id", "user_id", "ts", "n_in_window")
