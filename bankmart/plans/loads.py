@@ -3,8 +3,8 @@ the quality suite and the full refresh.
 
 Per table, the ingest runs one lazy plan - read, validate, coerce, filter by the
 raw table's high-water mark - that ends in the landing write. Only the mark, the
-landed row count and NULL counts (gathered with ``observe`` during that write)
-reach the driver. Raw is then created, replaced or upserted from landing as a new
+landed row count, NULL counts and the batch's newest mark (one narrow aggregation
+over the landed batch) reach the driver. Raw is then created, replaced or upserted from landing as a new
 snapshot (see :mod:`bankmart.sources.warehouse`), so the source is read once and a
 failed load never damages the current raw table.
 """
@@ -16,7 +16,7 @@ import logging
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.timestamps import coerce_columns
@@ -35,31 +35,53 @@ class LoadError(RuntimeError):
     """A table failed to load; earlier tables of the run stay loaded."""
 
 
-def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> int:
-    """Write the batch to landing, counting rows and NULL marks in the same pass."""
-    date_cols = [c for c in spec.date_columns if c in batch.columns]
-    obs = Observation(f"land_{spec.name}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in date_cols]
-    wh.write_landing(batch.observe(obs, *metrics), spec.name)
-    values = obs.get
+def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> tuple[int, object]:
+    """Write the batch to landing; returns its row count and newest mark.
+
+    The counts come from one narrow aggregation over the landed files, and a
+    warning names every coerced column that holds NULL timestamps.
+    """
+    wh.write_landing(batch, spec.name)
+    landed = wh.read_landing(spec.name)
+    date_cols = [c for c in spec.date_columns if c in landed.columns]
+    stats = [F.count(F.lit(1)).alias("rows")]
+    stats += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in date_cols]
+    mark_col = spec.timestamp_column if spec.timestamp_column in landed.columns else None
+    stats.append((F.max(mark_col) if mark_col else F.lit(None)).alias("newest"))
+    values = landed.agg(*stats).first().asDict()
     for c in date_cols:
         if values.get(f"null_{c}", 0):
             log.warning("table %s: column %s holds %s NULL timestamps", spec.name, c,
                         values[f"null_{c}"])
-    return int(values.get("rows", 0))
+    return int(values["rows"]), values["newest"]
+
 
+def _newest(*values):
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
 
-def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple) -> tuple:
+
+def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
+           newest, previous_mark: tuple | None) -> tuple:
     """Create, replace or upsert raw from landing as a new snapshot; commits the
-    snapshot together with the load's metrics row, which it returns."""
+    snapshot together with the load's metrics row, which it returns.
+
+    The new high-water mark is the batch's newest mark on a first load or replace.
+    After a merge that passed the strict mark filter every landed row is newer
+    than the old mark, so the new mark is the greater of the two; a merge without
+    the filter may replace the newest row, so its mark is left to be computed.
+    """
     landing = wh.read_landing(spec.name)
+    column = spec.timestamp_column
     if not wh.raw_exists(spec.name) or spec.replaces:
-        return wh.commit_raw(spec.name, landing, batch_id, spec.timestamp_column, load)
+        return wh.commit_raw(spec.name, landing, batch_id, column, newest, load)
     if not spec.primary_key:
         raise LoadError(f"table {spec.name}: merge needs a primary key")
     merged = loading.upsert(wh.read_raw(spec.name), landing, spec.primary_key, spec.name)
-    return wh.commit_raw(spec.name, merged, batch_id, spec.timestamp_column, load)
+    if previous_mark is None:
+        return wh.commit_raw(spec.name, merged, batch_id, None, None, load)
+    return wh.commit_raw(spec.name, merged, batch_id, column, _newest(previous_mark[0], newest),
+                         load)
 
 
 def _mark(wh: Warehouse, spec: TableSpec):
@@ -91,15 +113,17 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
     quality.validate_required_columns(batch, spec.required_columns, spec.name)
     batch = coerce_columns(batch, spec.date_columns)
     apply_mark = spec.uses_mark if use_mark is None else use_mark
+    previous_mark = None
     if (apply_mark and not spec.replaces and wh.raw_exists(spec.name)
             and spec.timestamp_column in batch.columns):
         mark = _mark(wh, spec)
+        previous_mark = (mark,)
         batch = loading.incremental_filter(batch, spec.timestamp_column, mark)
-    rows = _land(wh, batch, spec)
+    rows, newest = _land(wh, batch, spec)
     extracted = time.monotonic() - started
     if stop_after_landing:
         return None
-    row = _apply(wh, spec, batch_id, (rows, extracted, started))
+    row = _apply(wh, spec, batch_id, (rows, extracted, started), newest, previous_mark)
     if check_rowcount:
         _check_rowcount(wh, spec, row[4])
     return row

@@ -24,7 +24,7 @@ import datetime as _dt
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,12 +145,12 @@ class Warehouse:
         return recorded_column == column, mark
 
     def commit_raw(self, table: str, df: DataFrame, batch: int | None = None,
-                   mark_column: str | None = None, load: tuple | None = None) -> tuple:
+                   mark_column: str | None = None, mark=None, load: tuple | None = None) -> tuple:
         """Write ``df`` as the next raw snapshot of ``table`` and commit it.
 
-        With ``mark_column`` the snapshot's greatest value of that column is
-        observed during the write and recorded with the commit, so the next
-        incremental load knows its high-water mark without scanning raw.
+        ``mark_column`` and ``mark`` record the snapshot's high-water mark (the
+        greatest value of that column), so the next incremental load needs no scan
+        of raw; without ``mark_column`` the mark is unknown and will be computed.
         ``load`` is ``(rows_extracted, extraction_time_sec, started)`` of the load
         that produced the snapshot (``started`` a ``time.monotonic()`` value); it
         is recorded as the load's metrics. Returns the metrics row
@@ -159,15 +159,9 @@ class Warehouse:
         previous = self.current(table)
         version = 1 if previous is None else previous[0] + 1
         path = self.raw_version_path(table, version)
-        mark = None
-        if mark_column and mark_column in df.columns:
-            obs = Observation(f"mark_{table}_{version}")
-            df.observe(obs, F.max(F.col(mark_column).cast("timestamp_ntz")).alias("m")) \
-                .write.mode("overwrite").parquet(path)
-            mark = obs.get.get("m")
-        else:
-            mark_column = None
-            df.write.mode("overwrite").parquet(path)
+        if not mark_column:
+            mark = None
+        df.write.mode("overwrite").parquet(path)
         self._made_this_run.add(path)
         now = _dt.datetime.now(_dt.timezone.utc)
         rows, extracted, loaded = None, None, None
