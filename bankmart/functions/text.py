@@ -3,13 +3,19 @@ merchant categories."""
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python key functions below run inside Spark's Python workers. Shipping them
+# by value means the workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # White space that separates name tokens: space, tab, line feed, vertical tab,
 # form feed and carriage return.
 ASCII_SPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
