@@ -77,11 +77,15 @@ def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
         return wh.commit_raw(spec.name, landing, batch_id, column, newest, load)
     if not spec.primary_key:
         raise LoadError(f"table {spec.name}: merge needs a primary key")
-    merged = loading.upsert(wh.read_raw(spec.name), landing, spec.primary_key, spec.name)
-    if previous_mark is None:
-        return wh.commit_raw(spec.name, merged, batch_id, None, None, load)
-    return wh.commit_raw(spec.name, merged, batch_id, column, _newest(previous_mark[0], newest),
-                         load)
+    mark_column, mark = (None, None) if previous_mark is None else (
+        column, _newest(previous_mark[0], newest))
+    target = wh.read_raw(spec.name)
+    key = spec.primary_key
+    if wh.can_append(spec.name) and not loading.touches_existing_keys(target, landing, key):
+        inserts = loading.conform(landing, target, spec.name)
+        return wh.commit_raw(spec.name, inserts, batch_id, mark_column, mark, load, append=True)
+    merged = loading.upsert(target, landing, key, spec.name)
+    return wh.commit_raw(spec.name, merged, batch_id, mark_column, mark, load)
 
 
 def _mark(wh: Warehouse, spec: TableSpec):

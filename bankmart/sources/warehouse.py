@@ -3,11 +3,15 @@
 Every layer is Parquet under one root folder (on shared storage in a cluster):
 
 * ``landing/<table>`` - the latest batch of a table, overwritten by each load.
-* ``raw/<table>/v=<n>`` - immutable snapshots of the accumulated raw table. An
-  upsert or replace writes snapshot ``n + 1`` next to ``n`` and only then appends
-  a row to the commit log, so a failed or interrupted load never damages the
-  current table, and a restarted load sees exactly the committed state.
-* ``meta/commits`` - append-only log ``(table, version, path, batch, committed_at,
+* ``raw/<table>/v=<n>`` - immutable folders of the accumulated raw table. Version
+  ``n`` of a table is a list of such folders: a replace or an upsert that changes
+  existing keys writes one folder holding the whole table, while a batch of pure
+  inserts writes only its own rows and is added to the previous list (up to
+  ``MAX_CHAIN`` folders, then the table is compacted into one). A version becomes
+  current only when its commit row is appended, so a failed or interrupted load
+  never damages the current table and a restarted load sees exactly the
+  committed state.
+* ``meta/commits`` - append-only log ``(table, version, paths, batch, committed_at,
   mark_column, mark, rows_extracted, extraction_time_sec, load_time_sec)``; the
   current snapshot of a table is its highest committed version. ``batch`` lets a
   sequenced load (for example numbered extracts) resume after its last applied
@@ -39,7 +43,7 @@ METRICS_SCHEMA = T.StructType([
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
-    T.StructField("path", T.StringType(), False),
+    T.StructField("paths", T.ArrayType(T.StringType(), False), False),
     T.StructField("batch", T.LongType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("mark_column", T.StringType(), True),
@@ -50,6 +54,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+#: Folders a raw version may span before the next load compacts it into one.
+MAX_CHAIN = 32
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small DataFrame built from literals in the JVM (no Python-side serialization)."""
     frames = [spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
@@ -77,7 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, tuple[int, str, int | None]] = {}
+        self._current: dict[str, tuple[int, tuple, int | None]] = {}
         self._marks: dict[str, tuple[str | None, object]] = {}
         self._made_this_run: set[str] = set()
 
@@ -110,8 +118,8 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def current(self, table: str) -> tuple[int, str, int | None] | None:
-        """``(version, path, batch)`` of the committed raw snapshot, or ``None``."""
+    def current(self, table: str) -> tuple[int, tuple, int | None] | None:
+        """``(version, paths, batch)`` of the committed raw version, or ``None``."""
         if table in self._current:
             return self._current[table]
         commits = self._read_commits()
@@ -119,10 +127,10 @@ class Warehouse:
             return None
         row = (commits.where(F.col("table") == table)
                .orderBy(F.desc("version"))
-               .select("version", "path", "batch", "mark_column", "mark").first())
+               .select("version", "paths", "batch", "mark_column", "mark").first())
         if row is None:
             return None
-        state = (int(row["version"]), row["path"],
+        state = (int(row["version"]), tuple(row["paths"]),
                  None if row["batch"] is None else int(row["batch"]))
         self._current[table] = state
         self._marks[table] = (row["mark_column"], row["mark"])
@@ -135,7 +143,12 @@ class Warehouse:
         state = self.current(table)
         if state is None:
             raise LookupError(f"raw table {table!r} does not exist in {self.root}")
-        return self.spark.read.parquet(state[1])
+        return self.spark.read.parquet(*state[1])
+
+    def can_append(self, table: str) -> bool:
+        """Whether the next version may add a folder instead of rewriting the table."""
+        state = self.current(table)
+        return state is not None and len(state[1]) < MAX_CHAIN
 
     def raw_mark(self, table: str, column: str):
         """``(known, mark)``: the high-water mark of ``column`` recorded at commit time."""
@@ -145,8 +158,13 @@ class Warehouse:
         return recorded_column == column, mark
 
     def commit_raw(self, table: str, df: DataFrame, batch: int | None = None,
-                   mark_column: str | None = None, mark=None, load: tuple | None = None) -> tuple:
-        """Write ``df`` as the next raw snapshot of ``table`` and commit it.
+                   mark_column: str | None = None, mark=None, load: tuple | None = None,
+                   append: bool = False) -> tuple:
+        """Write ``df`` as the next raw version of ``table`` and commit it.
+
+        With ``append`` (see :meth:`can_append`) ``df`` holds only new rows and is
+        added to the current version's folders; otherwise it is the whole table.
+        An append of zero rows writes nothing.
 
         ``mark_column`` and ``mark`` record the snapshot's high-water mark (the
         greatest value of that column), so the next incremental load needs no scan
@@ -161,8 +179,14 @@ class Warehouse:
         path = self.raw_version_path(table, version)
         if not mark_column:
             mark = None
-        df.write.mode("overwrite").parquet(path)
-        self._made_this_run.add(path)
+        append = append and self.can_append(table)
+        empty_append = append and load is not None and int(load[0]) == 0
+        if empty_append:
+            paths = previous[1]
+        else:
+            df.write.mode("overwrite").parquet(path)
+            self._made_this_run.add(path)
+            paths = (previous[1] if append else ()) + (path,)
         now = _dt.datetime.now(_dt.timezone.utc)
         rows, extracted, loaded = None, None, None
         if load is not None:
@@ -170,14 +194,15 @@ class Warehouse:
             loaded = float(time.monotonic() - load[2])
         row = literal_rows(
             self.spark,
-            [(table, version, path, batch, now, mark_column, mark, rows, extracted, loaded)],
+            [(table, version, list(paths), batch, now, mark_column, mark, rows, extracted, loaded)],
             COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._current[table] = (version, path, batch)
+        self._current[table] = (version, tuple(paths), batch)
         self._marks[table] = (mark_column, mark)
-        if previous is not None and previous[1] in self._made_this_run:
-            _delete_path(self.spark, previous[1])
-            self._made_this_run.discard(previous[1])
+        for old in (previous[1] if previous else ()):
+            if old not in paths and old in self._made_this_run:
+                _delete_path(self.spark, old)
+                self._made_this_run.discard(old)
         return (table, rows, extracted, loaded, now)
 
     # ------------------------------------------------------------------ meta
