@@ -277,3 +277,23 @@ SELECT loan_id, status, CAST(seq AS INTEGER) AS valid_from_seq,
        CAST(LEAD(seq) OVER (PARTITION BY loan_id ORDER BY seq) AS INTEGER) AS valid_to_seq
 FROM v
 """
+
+EXTRACT_CHANGE_SUMMARY_SQL = f"""
+WITH c AS ({COERCE_EXTRACT_TIMESTAMPS_SQL}),
+e AS (SELECT x.id, x.extract_seq, c.created_at
+      FROM (SELECT *, ROW_NUMBER() OVER () AS rn FROM loan_extract) x
+      JOIN (SELECT *, ROW_NUMBER() OVER () AS rn FROM c) c USING (rn)),
+f AS (SELECT id, MIN(extract_seq) AS first_seq FROM loan_extract WHERE id IS NOT NULL GROUP BY id),
+k AS (SELECT e.*, e.id IN (SELECT id FROM loans) AS known, f.first_seq
+      FROM e LEFT JOIN f USING (id))
+SELECT extract_seq, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE id IS NULL) AS null_keys,
+       COUNT(*) FILTER (WHERE created_at IS NULL) AS bad_times,
+       COUNT(*) FILTER (WHERE id IS NOT NULL AND known) AS known_keys,
+       COUNT(*) FILTER (WHERE id IS NOT NULL AND NOT known AND first_seq < extract_seq)
+         AS resent_rows,
+       COUNT(DISTINCT id) FILTER (WHERE id IS NOT NULL AND NOT known AND first_seq = extract_seq)
+         AS new_keys,
+       COUNT(*) FILTER (WHERE created_at > (SELECT MAX(created_at) FROM loans)) AS passing_rows
+FROM k GROUP BY extract_seq
+"""

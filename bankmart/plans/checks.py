@@ -301,3 +301,19 @@ FROM o
 WHERE pos > 1 AND last_count IS NOT NULL AND last_count <> 0 AND current_count IS NOT NULL
   AND abs(current_count - last_count)::DOUBLE / last_count::DOUBLE * 100.0 >= 30
 """
+
+NULL_TIMESTAMP_COUNTS_SQL = r"""
+WITH x AS (
+  SELECT regexp_full_match(created_at, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?') AS ok,
+         TRY_CAST(regexp_extract(created_at, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                  COALESCE(NULLIF(regexp_extract(created_at, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)', 1), ''), '00:00:00')
+                  AS TIMESTAMP) AS parsed
+  FROM loan_extract),
+c AS (
+  SELECT 'users' AS "table", 'created_at' AS "column", COUNT(*) FILTER (WHERE created_at IS NULL) AS n FROM users
+  UNION ALL SELECT 'loans', 'created_at', COUNT(*) FILTER (WHERE created_at IS NULL) FROM loans
+  UNION ALL SELECT 'investments', 'date_invested', COUNT(*) FILTER (WHERE date_invested IS NULL) FROM investments
+  UNION ALL SELECT 'card_transactions', 'transaction_date', COUNT(*) FILTER (WHERE transaction_date IS NULL) FROM card_transactions
+  UNION ALL SELECT 'loan_extract', 'created_at', COUNT(*) FILTER (WHERE NOT COALESCE(ok, FALSE) OR parsed IS NULL) FROM x)
+SELECT "table", "column", CAST(n AS BIGINT) AS null_count, n > 0 AS warn FROM c
+"""
