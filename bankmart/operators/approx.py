@@ -79,5 +79,5 @@ def stratified_sample(cards: DataFrame, fraction: float = 0.01, seed: int = 42)
     every stratum is sampled at the same rate.
     """
     chosen = cards.where(unit_hash(seed, F.col("id")) < F.lit(fraction))
-    sample = dedup_by_id(with_category_key(chosen))
+    sample = dedup_by_id(with_category_key(chosen, spellings_from=cards))
     return sample.select("id", "category_key", "user_id", "amount", "transaction_date")

@@ -9,9 +9,10 @@ them, and the processor re-delivers rows. The operators therefore:
   ``(user_id, day)`` partitions, and the few facts that cross midnight are carried
   by small per-``(user, day)`` summaries (one row per active user-day), so a heavy
   account spreads over as many tasks as it has active days;
-* aggregate before joining, and join small dimension tables (category spellings,
-  per-user statistics) through adaptive execution, which broadcasts them when
-  their measured size allows and falls back to a skew-aware shuffle join.
+* aggregate before joining; broadcast the category-spelling table only after
+  counting it, and leave per-user statistics to adaptive execution, which
+  broadcasts them when their measured size allows and otherwise splits skewed
+  partitions of the shuffle join.
 """
 
 from __future__ import annotations
@@ -32,17 +33,28 @@ def dedup_by_id(cards: DataFrame) -> DataFrame:
     return cards.dropDuplicates(["id"])
 
 
-def with_category_key(df: DataFrame, column: str = "category",
-                      out: str = "category_key") -> DataFrame:
+#: Distinct spellings up to which the spelling-to-key table is broadcast.
+MAX_BROADCAST_SPELLINGS = 1_000_000
+
+
+def with_category_key(df: DataFrame, column: str = "category", out: str = "category_key",
+                      spellings_from: DataFrame | None = None) -> DataFrame:
     """Add the comparison key of a category column.
 
-    The key is computed once per distinct spelling (a small table) and joined
-    back, so the Python key function runs on a handful of values, not every row.
-    Apply it before deduplicating, so the spellings come from one narrow scan.
+    The key is computed once per distinct spelling and joined back, so the Python
+    key function runs on a handful of values, not every row. The spellings are
+    counted first (one narrow scan of the column); up to
+    ``MAX_BROADCAST_SPELLINGS`` they are broadcast, so the large side is never
+    shuffled, and beyond that the join falls back to a shuffle join. Apply it
+    before deduplicating, or name the raw table in ``spellings_from``, so the
+    spellings come from a narrow scan.
     """
-    spellings = (df.select(column).where(F.col(column).isNotNull()).distinct()
-                 .withColumn(out, category_key(F.col(column))))
-    return df.join(spellings, column, "left")
+    source = df if spellings_from is None else spellings_from
+    spellings = source.select(column).where(F.col(column).isNotNull()).distinct()
+    keyed = spellings.withColumn(out, category_key(F.col(column)))
+    if spellings.count() <= MAX_BROADCAST_SPELLINGS:
+        keyed = F.broadcast(keyed)
+    return df.join(keyed, column, "left")
 
 
 def category_normalization(cards: DataFrame) -> DataFrame:

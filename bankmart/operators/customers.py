@@ -76,7 +76,7 @@ def segment_category_spend_share(segments: DataFrame, cards: DataFrame) -> DataF
     """
     rows = dedup_by_id(cards).where(F.col("amount").isNotNull() & F.col("user_id").isNotNull())
     per_user = rows.groupBy("user_id", "category").agg(F.sum("amount").alias("_spend"))
-    per_user = with_category_key(per_user)
+    per_user = with_category_key(per_user, spellings_from=cards)
     joined = per_user.join(segments.select("user_id", "segmento_cliente"), "user_id")
     spend = (joined.groupBy("segmento_cliente", "category_key")
              .agg(F.sum("_spend").cast("decimal(20,2)").alias("spend")))

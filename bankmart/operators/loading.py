@@ -49,16 +49,6 @@ def conflicting_keys(target: DataFrame, batch: DataFrame, key: str, limit: int =
     return [r[key] for r in held.limit(5).collect()]
 
 
-def touches_existing_keys(target: DataFrame, batch: DataFrame, key: str) -> bool:
-    """Whether any non-NULL batch key is already held by the target.
-
-    The batch's distinct keys are the small side of a semi-join, so the target's
-    key column is scanned once and never shuffled.
-    """
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    return bool(target.select(key).join(keys, key, "left_semi").limit(1).collect())
-
-
 def conform(batch: DataFrame, target: DataFrame, table: str = "target") -> DataFrame:
     """The batch with exactly the target's columns and types (extra columns dropped)."""
     missing = [c for c in target.columns if c not in batch.columns]

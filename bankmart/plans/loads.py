@@ -35,11 +35,15 @@ class LoadError(RuntimeError):
     """A table failed to load; earlier tables of the run stay loaded."""
 
 
-def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> tuple[int, object]:
-    """Write the batch to landing; returns its row count and newest mark.
-
-    The counts come from one narrow aggregation over the landed files, and a
-    warning names every coerced column that holds NULL timestamps.
+def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec,
+          target: DataFrame | None = None) -> dict:
+    """Write the batch to landing and describe it in one narrow pass.
+
+    Returns ``rows``, ``newest`` (greatest mark) and, when ``target`` is given,
+    ``held``: how many landed rows carry a key the target already holds (the
+    landed keys are the small side of a semi-join, so the target's key column is
+    scanned once and never shuffled). A warning names every coerced column that
+    holds NULL timestamps.
     """
     wh.write_landing(batch, spec.name)
     landed = wh.read_landing(spec.name)
@@ -48,12 +52,20 @@ def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec) -> tuple[int, object
     stats += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in date_cols]
     mark_col = spec.timestamp_column if spec.timestamp_column in landed.columns else None
     stats.append((F.max(mark_col) if mark_col else F.lit(None)).alias("newest"))
+    key = spec.primary_key
+    if target is not None and key and key in landed.columns:
+        keys = landed.select(key).where(F.col(key).isNotNull()).distinct()
+        held = (target.select(key).join(keys, key, "left_semi").distinct()
+                .withColumn("_held", F.lit(True)))
+        landed = landed.join(held, key, "left")
+        stats.append(F.count_if(F.col("_held").isNotNull()).alias("held"))
     values = landed.agg(*stats).first().asDict()
     for c in date_cols:
         if values.get(f"null_{c}", 0):
             log.warning("table %s: column %s holds %s NULL timestamps", spec.name, c,
                         values[f"null_{c}"])
-    return int(values["rows"]), values["newest"]
+    values["rows"] = int(values["rows"])
+    return values
 
 
 def _newest(*values):
@@ -62,7 +74,7 @@ def _newest(*values):
 
 
 def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
-           newest, previous_mark: tuple | None) -> tuple:
+           landed: dict, previous_mark: tuple | None) -> tuple:
     """Create, replace or upsert raw from landing as a new snapshot; commits the
     snapshot together with the load's metrics row, which it returns.
 
@@ -73,6 +85,7 @@ def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
     """
     landing = wh.read_landing(spec.name)
     column = spec.timestamp_column
+    newest = landed["newest"]
     if not wh.raw_exists(spec.name) or spec.replaces:
         return wh.commit_raw(spec.name, landing, batch_id, column, newest, load)
     if not spec.primary_key:
@@ -81,7 +94,7 @@ def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
         column, _newest(previous_mark[0], newest))
     target = wh.read_raw(spec.name)
     key = spec.primary_key
-    if wh.can_append(spec.name) and not loading.touches_existing_keys(target, landing, key):
+    if wh.can_append(spec.name) and landed.get("held") == 0:
         inserts = loading.conform(landing, target, spec.name)
         return wh.commit_raw(spec.name, inserts, batch_id, mark_column, mark, load, append=True)
     merged = loading.upsert(target, landing, key, spec.name)
@@ -123,11 +136,14 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
         mark = _mark(wh, spec)
         previous_mark = (mark,)
         batch = loading.incremental_filter(batch, spec.timestamp_column, mark)
-    rows, newest = _land(wh, batch, spec)
+    probe = (wh.read_raw(spec.name) if wh.raw_exists(spec.name) and not spec.replaces
+             and wh.can_append(spec.name) else None)
+    landed = _land(wh, batch, spec, probe)
     extracted = time.monotonic() - started
     if stop_after_landing:
         return None
-    row = _apply(wh, spec, batch_id, (rows, extracted, started), newest, previous_mark)
+    row = _apply(wh, spec, batch_id, (landed["rows"], extracted, started), landed,
+                 previous_mark)
     if check_rowcount:
         _check_rowcount(wh, spec, row[4])
     return row
