@@ -71,33 +71,43 @@ def running_totals(activity: DataFrame) -> DataFrame:
                                            F.sum("spend").alias("spend"))
 
 
-def totals_upsert(wh: Warehouse, table: str = "user_totals"):
-    """Micro-batch function upserting the updated users' totals into a snapshot table."""
-    from bankmart.operators.loading import upsert
+def totals_log(path: str):
+    """Micro-batch function appending the updated users' running totals.
 
+    Each micro-batch writes only the users it changed into its own folder (a
+    replayed batch overwrites that folder), so the cost per batch follows the
+    batch, not the number of customers.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if wh.raw_exists(table):
-            merged = upsert(wh.read_raw(table), batch, "user_id", table)
-        else:
-            merged = batch
-        wh.commit_raw(table, merged, batch_id)
+        write_batch(batch, path, batch_id)
     return apply
 
 
+def latest_totals(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each user's totals from the newest micro-batch that updated them."""
+    log = read_batches(spark, path)
+    if log is None:
+        return None
+    newest = F.max_by(F.struct("invested", "debt", "spend"), F.col("batch"))
+    return (log.groupBy("user_id").agg(newest.alias("_t"))
+            .select("user_id", "_t.invested", "_t.debt", "_t.spend"))
+
+
 def stream_user_kpis(spark: SparkSession, source_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-customer KPIs kept current while loans, investments and cards stream in."""
     work = new_work_folder(spark, "stream-kpis")
-    wh = Warehouse(spark, f"{work}/warehouse")
     source = ParquetSource(source_dir)
     activity = activity_stream(*[source.read_stream(spark, n, max_files_per_trigger)
                                  for n in ("loans", "investments", "card_transactions")])
-    run_available(running_totals(activity), f"{work}/checkpoints/kpis", totals_upsert(wh),
+    totals_path = f"{work}/user_totals"
+    run_available(running_totals(activity), f"{work}/checkpoints/kpis", totals_log(totals_path),
                   output_mode="update")
     users = source.read(spark, "users").select(F.col("id").alias("user_id"),
                                                F.col("name").alias("nome_completo"))
-    if wh.raw_exists("user_totals"):
-        users = users.join(wh.read_raw("user_totals"), "user_id", "left")
+    totals = latest_totals(spark, totals_path)
+    if totals is not None:
+        users = users.join(totals, "user_id", "left")
     else:
         users = users.select("*", *[F.lit(None).alias(c) for c in ("invested", "debt", "spend")])
     return users.select("user_id", "nome_completo",
@@ -111,8 +121,8 @@ def rowcount_alert_update(wh: Warehouse, log_path: str, threshold_pct: float = 3
     """Micro-batch function: add arriving metrics rows to the log and refresh alerts.
 
     A late-arriving row can change which run is "previous" for its neighbours, so
-    the alerts of the tables in the batch are recomputed from their full log (one
-    row per table per run: small at any data size).
+    the alerts are recomputed from the full log (one row per table per run: small
+    at any data size) and committed as the alert table's next version.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log_path, batch_id)
