@@ -79,41 +79,51 @@ def burst_alerts_on_time(cards: DataFrame, min_count: int = 5, window_minutes: i
 
 
 def burst_state_update(work: str, min_count: int = 5, window_minutes: int = 10,
-                       late_days: int = 1):
+                       late_days: int = 1, block_size: int = ID_BLOCK):
     """Micro-batch function keeping exact velocity alerts over an arriving card stream.
 
-    State lives in per-batch folders under ``work``: first arrivals, accepted
-    purchases, the greatest time seen, and alert updates. A late purchase can raise
-    the count of purchases up to ``window_minutes`` after it, so for every
-    (user, day) that receives purchases the counts are recomputed from that user's
-    accepted purchases of the day and the tail of the day before.
+    State lives in per-batch folders under ``work``: first arrivals (partitioned by
+    id block), accepted purchases (partitioned by month), the greatest time seen, and
+    alert updates. A late purchase can raise the count of purchases up to
+    ``window_minutes`` after it, so for every (user, day) that receives purchases
+    the counts are recomputed from that user's accepted purchases of the day and
+    the tail of the day before. Each batch reads only the id blocks and months it
+    touches, so its cost follows the batch rather than the history.
     """
     arrived_path, accepted_path = f"{work}/arrived", f"{work}/accepted"
     maxes_path, alerts_path = f"{work}/maxes", f"{work}/alerts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("id", "user_id", "transaction_date").dropDuplicates(["id"])
+        rows = (batch.select("id", "user_id", "transaction_date").dropDuplicates(["id"])
+                .withColumn("id_block", F.floor(F.col("id") / F.lit(block_size))))
         arrived = read_batches(spark, arrived_path, before=batch_id)
         if arrived is not None:
-            rows = rows.join(arrived.select("id"), "id", "left_anti")
+            blocks = [r[0] for r in rows.select("id_block").distinct().collect()]
+            held = arrived.where(F.col("id_block").isin(blocks)).select("id")
+            rows = rows.join(held, "id", "left_anti")
         rows = rows.cache()
         maxes = read_batches(spark, maxes_path, before=batch_id)
         earlier = None if maxes is None else maxes.agg(F.max("m")).first()[0]
-        flagged = on_time_purchases(rows, earlier, late_days)
+        flagged = on_time_purchases(rows.drop("id_block"), earlier, late_days)
         new = (flagged.where(~F.col("_too_late") & F.col("user_id").isNotNull()
                              & F.col("transaction_date").isNotNull())
                .select("id", "user_id", F.col("transaction_date").alias("ts"),
-                       F.to_date("transaction_date").alias("day")))
-        write_batch(new, accepted_path, batch_id)
-        new = read_batches(spark, accepted_path).where(F.col("batch") == batch_id).drop("batch")
+                       F.to_date("transaction_date").alias("day"),
+                       F.trunc(F.to_date("transaction_date"), "month").alias("month")))
+        write_batch(new, accepted_path, batch_id, partition_by="month")
+        new = (read_batches(spark, accepted_path).where(F.col("batch") == batch_id)
+               .drop("batch", "month"))
         reach = F.timestamp_add("MINUTE", F.lit(window_minutes), F.col("ts"))
         touched = (new.select("user_id", "day")
                    .unionByName(new.select("user_id", F.to_date(reach).alias("day")))
                    .distinct())
         with_context = touched.unionByName(
-            touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
-        accepted = read_batches(spark, accepted_path).where(F.col("batch") <= batch_id)
+            touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct().cache()
+        months = [r[0] for r in
+                  with_context.select(F.trunc("day", "month")).distinct().collect()]
+        accepted = read_batches(spark, accepted_path).where(
+            (F.col("batch") <= batch_id) & F.col("month").isin(months))
         pool = accepted.join(with_context, ["user_id", "day"], "left_semi")
         counts = burst_counts(pool.select("id", "user_id", "ts"), window_minutes)
         counts = (counts.withColumn("day", F.to_date("ts"))
@@ -123,7 +133,8 @@ def burst_state_update(work: str, min_count: int = 5, window_minutes: int = 10,
                           F.col("n_in_window").cast("long")))
         write_batch(counts, alerts_path, batch_id)
         write_batch(rows.agg(F.max("transaction_date").alias("m")), maxes_path, batch_id)
-        write_batch(rows.select("id"), arrived_path, batch_id)
+        write_batch(rows.select("id", "id_block"), arrived_path, batch_id, partition_by="id_block")
+        with_context.unpersist()
         rows.unpersist()
     return apply
 

@@ -38,5 +38,9 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows into its own folder, optionally partitioned further."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")
