@@ -35,22 +35,25 @@ def amount_quantiles(loans: DataFrame, quantiles=(0.5, 0.9, 0.99),
 
 
 def heavy_users(cards: DataFrame, min_share: float = 0.01, rsd: float = 0.01,
-                margin: float = 0.05) -> DataFrame:
+                candidate_margin: float = 0.10, report_margin: float = 0.05) -> DataFrame:
     """Users holding at least ``min_share`` of all distinct card transactions.
 
     One pass counts delivered rows per user (map-side combined) and estimates the
-    number of distinct transactions with a HyperLogLog sketch. A user can only
-    reach the share if its delivered rows reach it, so just the users above
-    ``(1 - margin) * min_share`` of the estimate become candidates - at most
-    ``rows / (candidate share * estimate)`` of them, a bound known before they are
-    broadcast - and their distinct transactions are then counted exactly.
+    number of distinct transactions with a HyperLogLog sketch (relative error
+    ``rsd``, about 1%). A user can only reach the share if its delivered rows
+    reach it, so only users with at least ``(1 - candidate_margin) * min_share`` of
+    the estimate become candidates - at most ``rows / (that share * estimate)`` of
+    them, a bound known before they are broadcast - and their distinct
+    transactions are counted exactly. Users at ``(1 - report_margin) * min_share``
+    of the estimate or more are reported: with these margins every user at the
+    share is reported and none far below it, for estimate errors up to 5%.
     """
     totals = cards.agg(F.count(F.lit(1)).alias("rows"),
                        F.approx_count_distinct("id", rsd).alias("ids")).first()
     total_rows, est_ids = int(totals["rows"]), int(totals["ids"])
     if est_ids == 0:
         return cards.sparkSession.createDataFrame([], "user_id bigint, approx_share double")
-    floor = (1 - margin) * min_share
+    floor = (1 - candidate_margin) * min_share
     per_user = (cards.where(F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("_rows")))
     candidates = per_user.where(F.col("_rows") >= F.lit(floor * est_ids)).select("user_id")
@@ -60,7 +63,7 @@ def heavy_users(cards: DataFrame, min_share: float = 0.01, rsd: float = 0.01,
     exact = (cards.join(F.broadcast(candidates), "user_id", "left_semi")
              .groupBy("user_id").agg(F.count_distinct("id").alias("_ids")))
     share = F.col("_ids") / F.lit(float(est_ids))
-    return (exact.where(share >= F.lit(min_share * (1 - margin / 2)))
+    return (exact.where(share >= F.lit((1 - report_margin) * min_share))
             .select("user_id", share.alias("approx_share")))
 
 

@@ -37,7 +37,7 @@ class TableSpec:
         return self.merge_strategy == REPLACE
 
 
-# Required column names of each source table, in contract order.
+# Required column names of each source table, in the order the tables declare them.
 USERS_COLUMNS = ("id", "name", "email", "created_at")
 LOANS_COLUMNS = ("id", "user_id", "amount", "status", "interest_rate", "created_at")
 INVESTMENTS_COLUMNS = ("id", "user_id", "type", "amount", "date_invested")

@@ -164,8 +164,11 @@ def stream_card_burst_alerts(spark: SparkSession, source_dir: str,
 def hourly_category_spend(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Hourly spend per category key, windows closed by an event-time watermark.
 
-    Purchases older than the watermark (the greatest event time seen minus
-    ``lateness``) are dropped; a window is emitted once the watermark passes its end.
+    The watermark trails the greatest event time seen in earlier micro-batches by
+    ``lateness``. A window is emitted, with its final totals, once the watermark
+    passes its end, and purchases arriving for a window already emitted are
+    dropped. (As always with Spark watermarks, a late purchase whose window is
+    still open may be counted.)
     """
     events = (stream.where(F.col("transaction_date").isNotNull())
               .withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("transaction_date"))))

@@ -84,3 +84,29 @@ def test_hourly_watermark_windows(spark, data_root):
                            "spend"]
     assert out.count() > 0
     assert out.where("window_end <= window_start").count() == 0
+
+
+def test_watermark_drops_late_purchases(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+    schema = ("id bigint, user_id bigint, amount decimal(10,2), category string, "
+              "transaction_date timestamp_ntz")
+    folder = tmp_path / "card_transactions.parquet"
+    base = dt.datetime(2024, 3, 1, 10, 0)
+    first = [(1, 1, D("10.00"), "Pet", base), (2, 1, D("5.00"), "Pet", base + dt.timedelta(days=3))]
+    second = [(4, 1, D("1.00"), "Pet", base + dt.timedelta(days=3, minutes=30))]
+    # third delivery: one purchase far behind the watermark, after its window closed
+    third = [(3, 1, D("7.00"), "Pet", base + dt.timedelta(minutes=5)),
+             (5, 1, D("2.00"), "Pet", base + dt.timedelta(days=3, minutes=40))]
+    for i, rows in enumerate((first, second, third)):
+        before = set(os.listdir(folder)) if folder.exists() else set()
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(folder))
+        for part in set(os.listdir(folder)) - before:
+            if part.endswith(".parquet"):
+                os.utime(folder / part, (time.time() - 100 + i, time.time() - 100 + i))
+    out = stream_cards.stream_category_spend_watermark(spark, str(tmp_path),
+                                                       max_files_per_trigger=1)
+    closed = {r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start:
+              (r.n_transactions, r.spend) for r in out.collect()}
+    # the 10:00 window closed with only the first purchase: the late one was dropped
+    assert list(closed.values()) == [(1, D("10.00"))]
