@@ -4,9 +4,9 @@ the quality suite and the full refresh.
 Per table, the ingest runs one lazy plan - read, validate, coerce, filter by the
 raw table's high-water mark - that ends in the landing write. Only the mark, the
 landed row count, NULL counts and the batch's newest mark (one narrow aggregation
-over the landed batch) reach the driver. Raw is then created, replaced or upserted from landing as a new
-snapshot (see :mod:`bankmart.sources.warehouse`), so the source is read once and a
-failed load never damages the current raw table.
+over the landed batch) reach the driver. Raw is then created, replaced, appended to
+or upserted from landing as a new version (see :mod:`bankmart.sources.warehouse`),
+so the source is read once and a failed load never damages the current raw table.
 """
 
 from __future__ import annotations
