@@ -206,6 +206,17 @@ class Warehouse:
         return (table, rows, extracted, loaded, now)
 
     # ------------------------------------------------------------------ meta
+    def history(self) -> DataFrame:
+        """Every committed raw version: table, version, folder count, applied batch,
+        high-water mark and the rows its load landed (NULL for non-load commits)."""
+        commits = self._read_commits()
+        if commits is None:
+            return self.spark.createDataFrame(
+                [], "table string, version bigint, n_folders int, batch bigint, "
+                    "mark_column string, mark timestamp_ntz, rows_extracted bigint")
+        return commits.select("table", "version", F.size("paths").alias("n_folders"), "batch",
+                              "mark_column", "mark", "rows_extracted")
+
     def read_metrics(self) -> DataFrame:
         """The load-metrics log: one row per committed load."""
         commits = self._read_commits()

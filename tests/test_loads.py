@@ -151,3 +151,18 @@ def test_first_load_keeps_every_row(spark, data_root):
     folder = f"{data_root}/odd"
     raw = loads.first_load_raw_table(spark, folder)
     assert rows_of(raw) == rows_of(spark.read.parquet(f"{folder}/card_transactions.parquet"))
+
+
+def test_history_records_appends_and_marks(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = loads.raw_snapshot_history(spark, folder).orderBy("table", "version").collect()
+    loans = [r for r in rows if r.table == "loans"]
+    assert [r.version for r in loans] == list(range(1, len(loans) + 1))
+    assert loans[0].n_folders == 1 and loans[0].batch is None
+    # pure-insert extract loads add a folder instead of rewriting raw
+    assert any(r.n_folders > 1 for r in loans)
+    assert [r.batch for r in loans[1:]] == sorted(r.batch for r in loans[1:])
+    marks = [r.mark for r in loans if r.mark is not None]
+    assert marks == sorted(marks)
+    assert {r.table for r in rows} == {"users", "loans", "investments", "card_transactions"}
+    assert sum(r.rows_extracted for r in loans) == loads.apply_loan_extracts(spark, folder).count()
