@@ -220,32 +220,33 @@ SELECT a.cohort AS cohort_month, a.since AS months_since, COUNT(*) AS active_use
 FROM a JOIN s USING (cohort) WHERE a.since >= 0 GROUP BY 1, 2, 4
 """
 
-COERCE_EXTRACT_TIMESTAMPS_SQL = r"""
-WITH m AS (
-  SELECT id, extract_seq, created_at AS t,
-         regexp_extract(created_at, '^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?$',
-                        ['d', 'c', 'z']) AS p,
-         regexp_full_match(created_at, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?') AS ok
-  FROM loan_extract)
-SELECT id, extract_seq, t AS created_at_text,
-       CASE WHEN ok THEN
+# Every loan_extract column plus ``parsed_at``: created_at read as UTC when it has one of
+# the accepted forms (date; date, space or T, time with optional fraction and zone).
+PARSED_EXTRACT_SQL = r"""
+SELECT *,
+       CASE WHEN regexp_full_match(created_at, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?') THEN
          TRY_CAST(p.d || ' ' || CASE WHEN p.c = '' THEN '00:00:00' ELSE p.c END AS TIMESTAMP)
          - (CASE WHEN p.z IN ('', 'Z') THEN 0
                  ELSE (CASE WHEN substr(p.z, 1, 1) = '-' THEN -1 ELSE 1 END)
                       * (CAST(substr(p.z, 2, 2) AS INTEGER) * 60 + CAST(substr(p.z, 5, 2) AS INTEGER))
             END) * INTERVAL 1 MINUTE
-       END AS created_at
-FROM m
+       END AS parsed_at
+FROM (SELECT *,
+             regexp_extract(created_at, '^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?$',
+                            ['d', 'c', 'z']) AS p
+      FROM loan_extract)
+"""
+
+COERCE_EXTRACT_TIMESTAMPS_SQL = f"""
+SELECT id, extract_seq, created_at AS created_at_text, parsed_at AS created_at
+FROM ({PARSED_EXTRACT_SQL})
 """
 
 INCREMENTAL_LOAN_DELTA_SQL = f"""
-WITH c AS ({COERCE_EXTRACT_TIMESTAMPS_SQL}),
-e AS (SELECT x.id, x.user_id, x.amount, x.status, x.interest_rate, c.created_at, x.extract_seq
-      FROM (SELECT *, ROW_NUMBER() OVER () AS rn FROM loan_extract) x
-      JOIN (SELECT *, ROW_NUMBER() OVER () AS rn FROM c) c USING (rn))
-SELECT * FROM e
+SELECT id, user_id, amount, status, interest_rate, parsed_at AS created_at, extract_seq
+FROM ({PARSED_EXTRACT_SQL})
 WHERE (SELECT MAX(created_at) FROM loans) IS NULL
-   OR created_at > (SELECT MAX(created_at) FROM loans)
+   OR parsed_at > (SELECT MAX(created_at) FROM loans)
 """
 
 BATCH_DUPLICATE_KEYS_SQL = """
@@ -279,10 +280,7 @@ FROM v
 """
 
 EXTRACT_CHANGE_SUMMARY_SQL = f"""
-WITH c AS ({COERCE_EXTRACT_TIMESTAMPS_SQL}),
-e AS (SELECT x.id, x.extract_seq, c.created_at
-      FROM (SELECT *, ROW_NUMBER() OVER () AS rn FROM loan_extract) x
-      JOIN (SELECT *, ROW_NUMBER() OVER () AS rn FROM c) c USING (rn)),
+WITH e AS (SELECT id, extract_seq, parsed_at AS created_at FROM ({PARSED_EXTRACT_SQL})),
 f AS (SELECT id, MIN(extract_seq) AS first_seq FROM loan_extract WHERE id IS NOT NULL GROUP BY id),
 k AS (SELECT e.*, e.id IN (SELECT id FROM loans) AS known, f.first_seq
       FROM e LEFT JOIN f USING (id))
