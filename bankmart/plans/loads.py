@@ -129,6 +129,7 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
     """
     quality.validate_required_columns(batch, spec.required_columns, spec.name)
     batch = coerce_columns(batch, spec.date_columns)
+    loaded_before = wh.raw_exists(spec.name)
     apply_mark = spec.uses_mark if use_mark is None else use_mark
     previous_mark = None
     if (apply_mark and not spec.replaces and wh.raw_exists(spec.name)
@@ -144,7 +145,8 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
         return None
     row = _apply(wh, spec, batch_id, (landed["rows"], extracted, started), landed,
                  previous_mark)
-    if check_rowcount:
+    if check_rowcount and loaded_before:
+        # A table's first load has no previous run to compare with.
         _check_rowcount(wh, spec, row[4])
     return row
 

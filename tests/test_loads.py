@@ -166,3 +166,15 @@ def test_history_records_appends_and_marks(spark, data_root):
     assert marks == sorted(marks)
     assert {r.table for r in rows} == {"users", "loans", "investments", "card_transactions"}
     assert sum(r.rows_extracted for r in loans) == loads.apply_loan_extracts(spark, folder).count()
+
+
+def test_rerun_warns_on_the_row_count_drop(spark, tmp_path, caplog):
+    import logging
+    folder = write_seed(spark, str(tmp_path / "src"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with caplog.at_level(logging.WARNING, logger="bankmart.loads"):
+        loads.ingest(spark, ParquetSource(folder), wh)
+        assert not [r for r in caplog.records if "row count changed" in r.getMessage()]
+        loads.ingest(spark, ParquetSource(folder), wh)
+    warned = [r.getMessage() for r in caplog.records if "row count changed" in r.getMessage()]
+    assert len(warned) == 4 and all("100.0%" in m for m in warned)
