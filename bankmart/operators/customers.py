@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.rules import month_start, zero_if_null
@@ -80,12 +80,11 @@ def segment_category_spend_share(segments: DataFrame, cards: DataFrame) -> DataF
     joined = per_user.join(segments.select("user_id", "segmento_cliente"), "user_id")
     spend = (joined.groupBy("segmento_cliente", "category_key")
              .agg(F.sum("_spend").cast("decimal(20,2)").alias("spend")))
-    totals = spend.groupBy("segmento_cliente").agg(F.sum("spend").alias("_total"))
-    return (spend.join(totals, "segmento_cliente")
-            .select("segmento_cliente", "category_key", "spend",
-                    F.when(F.col("_total") != 0,
-                           F.col("spend").cast("double") / F.col("_total").cast("double"))
-                    .alias("share")))
+    # One row per (segment, category) is left, so the segment total is a small window.
+    total = F.sum("spend").over(Window.partitionBy("segmento_cliente"))
+    return spend.select("segmento_cliente", "category_key", "spend",
+                        F.when(total != 0, F.col("spend").cast("double") / total.cast("double"))
+                        .alias("share"))
 
 
 def identity_links(users: DataFrame) -> DataFrame:

@@ -140,3 +140,6 @@ def test_segment_spend_share_matches_brute_force(spark, data_root):
     assert set(got) == set(spend)
     for k, v in spend.items():
         assert got[k][0] == v
+    for segment in {k[0] for k in got}:
+        total = sum(share for (s, _), (_, share) in got.items() if s == segment)
+        assert total == pytest.approx(1.0)
