@@ -222,14 +222,20 @@ def prior_max_by_id(rows: DataFrame, value: str, block_size: int = 1 << 16) -> D
 
 
 def late_arrivals(cards: DataFrame, block_size: int = 1 << 16) -> DataFrame:
-    """Transactions whose time is earlier than a purchase that arrived before them."""
-    rows = (dedup_by_id(cards).where(F.col("transaction_date").isNotNull())
-            .select("id", "transaction_date"))
+    """Transactions whose time is earlier than a purchase that arrived before them.
+
+    Re-delivered copies share their id and time, so they change neither a block's
+    greatest time nor whether a row is late (a copy counted among a row's
+    predecessors can only raise the maximum to the row's own time, which is not
+    later than it). The running maximum therefore runs on the delivered rows, and
+    only the late rows - usually a small share - are deduplicated.
+    """
+    rows = cards.where(F.col("transaction_date").isNotNull()).select("id", "transaction_date")
     rows = prior_max_by_id(rows, "transaction_date", block_size)
-    return (rows.where(F.col("transaction_date") < F.col("prior_max"))
-            .select("id", "transaction_date", "prior_max",
-                    F.timestamp_diff("SECOND", F.col("transaction_date"), F.col("prior_max"))
-                    .cast("long").alias("lag_seconds")))
+    late = rows.where(F.col("transaction_date") < F.col("prior_max")).dropDuplicates(["id"])
+    return late.select("id", "transaction_date", "prior_max",
+                       F.timestamp_diff("SECOND", F.col("transaction_date"), F.col("prior_max"))
+                       .cast("long").alias("lag_seconds"))
 
 
 def amount_outliers(cards: DataFrame, min_transactions: int = 10, sigmas: float = 3.0) -> DataFrame:

@@ -68,6 +68,7 @@ def test_late_arrivals_over_blocks(spark, tmp_path):
     times = [5, 1, 7, 6, None, 2, 9, 8]
     rows = [(i + 1, 1, D("1.00"), "x", None if t is None else base + dt.timedelta(hours=t))
             for i, t in enumerate(times)]
+    rows += [rows[1], rows[3], rows[6]]  # re-delivered copies change nothing
     df = spark.createDataFrame(rows, "id bigint, user_id bigint, amount decimal(10,2), "
                                      "category string, transaction_date timestamp_ntz")
     for block in (1, 2, 3, 1 << 16):
