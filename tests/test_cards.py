@@ -72,8 +72,9 @@ def test_late_arrivals_over_blocks(spark, tmp_path):
     df = spark.createDataFrame(rows, "id bigint, user_id bigint, amount decimal(10,2), "
                                      "category string, transaction_date timestamp_ntz")
     for block in (1, 2, 3, 1 << 16):
-        got = {r.id: r.lag_seconds for r in ops.late_arrivals(df, block).collect()}
-        assert got == {2: 4 * 3600, 4: 3600, 6: 5 * 3600, 8: 3600}
+        out = ops.late_arrivals(df, block).collect()
+        assert len(out) == 4
+        assert {r.id: r.lag_seconds for r in out} == {2: 4 * 3600, 4: 3600, 6: 5 * 3600, 8: 3600}
 
 
 def test_category_key_rules(spark):
