@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every bankmart job is written for: adaptive execution (runtime
 #: broadcast of small sides, skew-join splitting, partition coalescing) and UTC.
@@ -88,6 +88,17 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/bankmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a fresh work folder and read it back.
+
+    Cuts the lineage: later steps read the files, so a lost executor repeats only
+    the step that was running.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def env_flag(name: str) -> str:
     """Read a text setting from the environment (empty when unset)."""
     return os.environ.get(name, "")
