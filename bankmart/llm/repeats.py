@@ -103,14 +103,16 @@ def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
         yield from _grouped(rows())
 
     runs = materialize(docs.mapInArrow(find_runs, RUNS), "runs")
-    anchors = (runs.groupBy("anchor")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    (F.min("content") != F.max("content")).alias("mixed"))
-               .where(F.col("n") > 1).select("anchor", "mixed"))
+    # Groups are written before they are joined: a join of two plain exchanges can split a
+    # group that holds a large share of all rows over many tasks.
+    anchors = materialize(
+        runs.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+        .where(F.col("n") > 1).select("anchor", "mixed"), "anchors")
     repeated = materialize(runs.join(anchors, "anchor"), "repeated-anchors")
     place = F.struct("doc_id", "start")
-    contents = repeated.groupBy("anchor", "content").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    contents = materialize(repeated.groupBy("anchor", "content").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "contents")
     repeated = materialize(repeated.join(contents, ["anchor", "content"]), "repeated-runs")
 
     # A run may differ from all others as a whole and still share windows with them.
@@ -137,9 +139,10 @@ def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
         yield from _grouped(rows())
 
     windows = materialize(docs.join(still_open, "doc_id").mapInArrow(find_windows, WINDOWS), "windows")
-    classes = (windows.groupBy("anchor", "content")
-               .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-               .where(F.col("copies") > 1))
+    classes = materialize(
+        windows.groupBy("anchor", "content")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1), "window-classes")
     matched = windows.withColumn("windows", F.lit(1)).join(classes, ["anchor", "content"])
 
     def shared(df: DataFrame) -> DataFrame:
