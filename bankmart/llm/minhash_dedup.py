@@ -21,11 +21,10 @@ from bankmart.session import materialize
 #: Coordinates of a sketch, and how many of them form one band. At a similarity of 0.75 two
 #: documents agree in none of the 32 bands with a probability of five in a million.
 BINS, ROWS = 128, 4
-#: Two documents at a similarity of 0.75 differ in about 24 of the sketch's two-bit
-#: coordinates, and in more than 50 with a probability under one in ten million.
-MOST_DIFFERENCES = 50
+#: Shingles of the documents that are compared with each other at once, about.
+BLOCK = 1_000_000
 
-SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
+SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -45,16 +44,14 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _describe(shingles: np.ndarray) -> tuple[int, int, list, list]:
-    """Fingerprint of the whole set, band keys, and two bits for each coordinate."""
+def _describe(shingles: np.ndarray) -> tuple[int, int, list]:
+    """Fingerprint of the whole set, and band keys."""
     if len(shingles) == 0:
-        return 0, 0, [], []
+        return 0, 0, []
     values = mix(sketch(shingles) + np.arange(1, BINS + 1, dtype=np.uint64))
     bands = mix(values.reshape(-1, ROWS).sum(axis=1))
-    bits = (values & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
     whole = np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()])
-    return (*whole.view(np.int64).tolist(), bands.view(np.int64).tolist(),
-            np.bitwise_or.reduce(bits, axis=1).view(np.int64).tolist())
+    return (*whole.view(np.int64).tolist(), bands.view(np.int64).tolist())
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -65,45 +62,65 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             for text in batch.column(1):
                 shingles = shingle_set(utf8(text), words, prints)
                 rows.append((len(shingles), *_describe(shingles)))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            columns = list(zip(*rows)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, columns, kinds)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     return docs.mapInArrow(describe, SKETCHES)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def link_sets(ids: list[int], sets: list[np.ndarray], n_left: int, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of which one is among the first ``n_left``.
+
+    Every link given was confirmed on the full sets; those between documents that others
+    already connect are left out.
+    """
+    sizes = np.array([len(one) for one in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    part = np.arange(len(ids))
+    links = []
+    for i in range(n_left):
+        if (part == part[0]).all():
+            break
+        held = np.zeros(len(distinct), dtype=np.int32)
+        held[codes[starts[i]:starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(held[codes], starts)
+        similar = 100 * common >= percent * (sizes + sizes[i] - common)
+        for other in np.unique(part[similar & (part != part[i])]):
+            j = int(np.flatnonzero(similar & (part == other))[0])
+            links.append((ids[i], ids[j]))
+            part[part == other] = part[i]
+    return links
+
+
+def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links from rows ordered by group (``component``, ``low``, ``high``)."""
     def confirm(batches):
         prints = Fingerprints()
+        key, left, right = None, [], []
+
+        def finish():
+            rows = left + right
+            if left and len(rows) > 1:
+                return link_sets([i for i, _ in rows], [one for _, one in rows], len(left), percent)
+            return []
+
+        found = []
         for batch in batches:
-            known: dict[int, np.ndarray] = {}
-            good = []
-            for a, b, text_a, text_b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                            batch.column(2), batch.column(3)):
-                if b not in known:  # rows come sorted by b
-                    known = {b: shingle_set(utf8(text_b), words, prints)}
-                one, two = shingle_set(utf8(text_a), words, prints), known[b]
-                common = len(one) + len(two) - len(np.union1d(one, two))
-                good.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
-
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(confirm, "a long, b long"))
-
-
-def _differences() -> F.Column:
-    """Number of sketch coordinates in which the two-bit values of two documents differ."""
-    total = F.lit(0)
-    for i in range(BINS // 32):
-        x = F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        total = total + F.bit_count(x)
-    return total
+            groups = zip(*(batch.column(i).to_pylist() for i in range(5)), batch.column(5))
+            for *group, block, doc_id, text in groups:
+                if group != key:
+                    found += finish()
+                    key, left, right = group, [], []
+                (left if block == group[1] else right).append((doc_id, shingle_set(utf8(text), words, prints)))
+        found += finish()
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
+                                          pa.array([b for _, b in found], pa.int64())], names=["a", "b"])
+
+    return members.mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -116,10 +133,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nor do rows without ``doc_id``, which have no ``component_id`` and are kept.
     Identical repeated rows get the same result. An empty table gives an empty result.
 
-    Equal sets are linked first, and one document stands for them. In each bucket of a
-    band, all are compared with the bucket's smallest id; what then is not in one component
-    is compared across components. Large groups of near copies so need one comparison for
-    each copy, not for each pair, and no link between different components is lost.
+    Equal sets are linked first, and one document stands for them. Documents that share a band
+    with others form clusters, and all documents of a cluster are compared on their full
+    sets, block by block, so that a task holds two blocks at most however large the cluster.
     """
     docs = docs.select("doc_id", "text")
     sketches = materialize(_sketches(docs, shingle_words), "sketches")
@@ -127,39 +143,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     same_set = ["n_shingles", "set_a", "set_b"]
     equal = materialize(usable.groupBy(*same_set).agg(F.min("doc_id").alias("standing_for")), "equal-sets")
     distinct = usable.join(equal.select(F.col("standing_for").alias("doc_id")), "doc_id", "left_semi")
-    buckets = materialize(distinct.select("doc_id", F.explode("bands").alias("band")), "bands")
+    buckets = materialize(distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band")), "bands")
     pivots = materialize(buckets.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
                          .where(F.col("pivot") != F.col("last")).select("band", "pivot"), "pivots")
-    shared = materialize(buckets.join(pivots, "band"), "shared-bands")
-    candidates = shared.select("doc_id").distinct()
-    texts = materialize(docs.join(candidates, "doc_id"), "candidate-texts")
-
-    stars = (shared.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id")
-             .agg(F.min("pivot").alias("b")).withColumnRenamed("doc_id", "a"))
-    links = materialize(_confirmed(stars, texts, shingle_words, percent), "links")
-    parts = materialize(connected_components(links), "parts")
-
-    members = materialize(
-        shared.join(parts, shared["doc_id"] == parts["node"], "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("part")), "bucket-parts")
-    sizes = members.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
-    mixed = materialize(
-        sizes.groupBy("band").agg(F.max(F.struct("n", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-        .where(F.col("parts") > 1).select("band", F.col("largest.part").alias("main")), "mixed-bands")
-    members = materialize(
-        members.join(mixed, "band").join(usable.select("doc_id", "n_shingles", "bits"), "doc_id"), "open-bands")
-    a = members.where(F.col("part") != F.col("main")).select(
-        "band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"),
-        F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a"))
-    b = members.select("band", "main", F.col("doc_id").alias("b"), F.col("part").alias("part_b"),
-                       F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
-    across = a.join(b, (a["band"] == b["band"]) & (F.col("part_a") != F.col("part_b"))
-                    & ((F.col("part_b") == F.col("main")) | (F.col("a") > F.col("b")))
-                    & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                    & (_differences() <= MOST_DIFFERENCES))
-    across = materialize(across.select("a", "b").distinct(), "pairs-across")
-    more = _confirmed(across, texts, shingle_words, percent)
-    groups = connected_components(links.unionByName(more))
+    shared = materialize(buckets.join(pivots, "band").groupBy("doc_id", "pivot")
+                         .agg(F.first("n_shingles").alias("n_shingles")), "shared-bands")
+    clusters = connected_components(shared.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+    members = materialize(shared.select("doc_id", "n_shingles").distinct()
+                          .join(clusters, F.col("doc_id") == F.col("node")), "clusters")
+    blocks = materialize(members.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")), "blocks")
+    members = members.join(blocks, "component").select(
+        "doc_id", "component", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = (docs.join(members, "doc_id").select("*", other.alias("other"))
+             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "doc_id", "text"))
+    group = ["component", "low", "high"]
+    links = _links(pairs.repartition(*group).sortWithinPartitions(*group), shingle_words, percent)
+    groups = connected_components(links)
 
     standing = equal.join(groups, F.col("standing_for") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "standing_for").alias("reached"))
