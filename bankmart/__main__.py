@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 
-from bankmart.operators import report
+from bankmart.operators import quality, report
 from bankmart.plans import loads
 from bankmart.session import build_session, env_flag
 from bankmart.sources.tables import ParquetSource
 from bankmart.sources.warehouse import Warehouse
 
 
-def main(argv=None) -> None:
+def main(argv=None) -> int:
+    """Run one step; returns the exit status, 1 if the ``test`` step finds a failing test."""
+    status = 0
     parser = argparse.ArgumentParser(prog="bankmart")
     parser.add_argument("step", choices=["ingest", "marts", "test", "refresh", "extracts",
                                          "report"])
@@ -42,7 +45,9 @@ def main(argv=None) -> None:
     elif args.step == "marts":
         loads.build_marts(spark, wh).show(truncate=False)
     elif args.step == "test":
-        loads.quality_suite(spark, wh).show(truncate=False)
+        results = loads.quality_suite(spark, wh)
+        results.show(truncate=False)
+        status = quality.quality_status(results).first()["exit_status"]
     elif args.step == "refresh":
         loads.refresh(spark, source, wh).show(truncate=False)
     elif args.step == "extracts":
@@ -55,7 +60,8 @@ def main(argv=None) -> None:
         for row in records.orderBy("rank").collect():
             print(row["record"])
     spark.stop()
+    return status
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 # HH:MM:SS, an optional 1-6 digit fraction and an optional 'Z' or +HH:MM/-HH:MM.
 TIMESTAMP_TEXT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 

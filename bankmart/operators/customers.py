@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.rules import month_start, zero_if_null
 from bankmart.functions.text import email_key, long_name_key
 from bankmart.operators.cards import dedup_by_id, with_category_key
-from bankmart.session import ensure_checkpoint_dir
+from bankmart.operators.components import connected_components
 
 
 def customer_360(users: DataFrame, loans: DataFrame, investments: DataFrame,
@@ -101,42 +99,13 @@ def identity_links(users: DataFrame) -> DataFrame:
     return edges.join(shared, "link_key").select("user_id", "link_key").distinct()
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1,
-                         max_iterations: int = 100) -> DataFrame:
-    """Label accounts by the smallest account id reachable through shared keys.
-
-    ``edges`` is the bipartite account-key graph. Each round every key takes the
-    smallest label of its accounts and every account the smallest label of its
-    keys; rounds repeat until no label changes. Both steps are grouped minimums
-    (map-side combined), and labels are checkpointed to the shared checkpoint
-    folder so the lineage stays short.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for iteration in range(max_iterations):
-        key_labels = (edges.join(labels, "user_id").groupBy("link_key")
-                      .agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_labels, "link_key").groupBy("user_id")
-                    .agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True) if iteration % checkpoint_every == 0 else updated
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("user_id", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def identity_clusters(users: DataFrame) -> DataFrame:
     """Accounts linked through a shared e-mail key or long identical name, transitively."""
-    labels = connected_components(identity_links(users))
+    links = identity_links(users)
+    first = links.groupBy("link_key").agg(F.min("user_id").alias("b"))
+    edges = links.withColumnRenamed("user_id", "a").join(first, "link_key")
+    labels = connected_components(edges).select(
+        F.col("node").alias("user_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select("user_id", F.col("label").alias("cluster_id"), "cluster_size"))
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

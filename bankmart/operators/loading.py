@@ -32,20 +32,12 @@ def repeated_keys(batch: DataFrame, key: str) -> DataFrame:
             .where(F.col("_n") > 1).select(key))
 
 
-def conflicting_keys(target: DataFrame, batch: DataFrame, key: str, limit: int = 10000) -> list:
-    """Keys held twice by ``batch`` that ``target`` already holds.
-
-    Only the batch is aggregated; the target is probed just for the repeated keys
-    (an ``IN`` filter pushed to the scan), so the check never reads every target key.
-    Past ``limit`` repeated keys the probe becomes a semi-join.
-    """
-    repeated = [r[key] for r in repeated_keys(batch, key).limit(limit + 1).collect()]
-    if not repeated:
+def conflicting_keys(target: DataFrame, batch: DataFrame, key: str) -> list:
+    """Up to five of the keys held twice by ``batch`` that ``target`` already holds."""
+    repeated = repeated_keys(batch, key)
+    if repeated.isEmpty():
         return []
-    if len(repeated) <= limit:
-        held = target.where(F.col(key).isin(repeated)).select(key).distinct()
-    else:
-        held = target.select(key).join(repeated_keys(batch, key), key, "left_semi").distinct()
+    held = target.select(key).join(repeated, key, "left_semi").distinct()
     return [r[key] for r in held.limit(5).collect()]
 
 
@@ -62,10 +54,10 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, table: str = "target")
     """Type-1 upsert: target rows whose key the batch holds take the batch row's values
     (NULLs included); other target rows stay; unmatched batch rows are inserted.
 
-    NULL keys never match and are inserted. Extra batch columns are dropped; a
-    missing target column, or a key held twice by the batch that the target holds,
-    raises. The match is an anti-join of the target against the batch keys plus a
-    union, so the target is shuffled once by key and never compared row by row.
+    A key that the target holds in several rows updates all of them. NULL keys never
+    match and are inserted, as is every copy of a new key. Extra batch columns are
+    dropped; a missing target column, or a key held twice by the batch that the target
+    holds, raises.
     """
     missing = [c for c in target.columns if c not in batch.columns]
     if missing:
@@ -75,6 +67,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, table: str = "target")
         raise DuplicateKeyError(
             f"table {table}: batch holds keys more than once that the target holds: {keys}")
     batch = batch.select(*target.columns)
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.join(batch_keys, key, "left_anti")
-    return kept.unionByName(batch)
+    new = batch.select(F.col(key).alias("_key"), F.struct(*target.columns).alias("_new"))
+    matched = F.col("_key").isNotNull()
+    updated = target.join(new, target[key] == new["_key"], "left").select(
+        *[F.when(matched, F.col("_new")[c]).otherwise(target[c]).alias(c) for c in target.columns])
+    return updated.unionByName(batch.join(target.select(key), key, "left_anti").select(*target.columns))

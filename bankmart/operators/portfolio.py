@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.rules import month_start, zero_if_null
+from bankmart.session import materialize
 
 #: Product codes that get their own column in the investment mix, in column order.
 INVESTMENT_PRODUCTS = ("LCI", "LCA", "DEBENTURE", "ACOES", "POUPANCA", "FII", "PREVIDENCIA", "CRA")
@@ -89,36 +90,50 @@ def investment_running_totals(investments: DataFrame) -> DataFrame:
                         .alias("cumulative_amount"))
 
 
-def debt_concentration(active_debt: DataFrame, top_fraction: float = 0.01,
-                       slack: float = 0.002) -> DataFrame:
+def nth_largest(values: DataFrame, column: str, n: int):
+    """The ``n``-th largest value of a column and the sum and number of those above it.
+
+    Each pass counts the values above some fifty quantiles and continues between two of
+    them, so a few passes find the value and nothing is sorted or ranked.
+    """
+    low = high = None
+    while True:
+        inside = values
+        if low is not None:
+            inside = inside.where(F.col(column) > F.lit(low))
+        if high is not None:
+            inside = inside.where(F.col(column) < F.lit(high))
+        cuts = inside.agg(F.percentile_approx(column, [i / 50 for i in range(51)], 10000)).first()[0]
+        cuts = sorted(set(cuts))
+        counted = values.agg(*[agg for i, cut in enumerate(cuts) for agg in (
+            F.count_if(F.col(column) > F.lit(cut)).alias(f"above_{i}"),
+            F.count_if(F.col(column) >= F.lit(cut)).alias(f"from_{i}"))]).first()
+        for i, cut in enumerate(cuts):
+            if counted[f"above_{i}"] < n <= counted[f"from_{i}"]:
+                above = values.where(F.col(column) > F.lit(cut)).agg(F.sum(column)).first()[0]
+                return cut, above or 0, counted[f"above_{i}"]
+            if counted[f"above_{i}"] >= n:
+                low = cut
+            elif high is None or cut < high:
+                high = cut
+
+
+def debt_concentration(active_debt: DataFrame, top_fraction: float = 0.01) -> DataFrame:
     """Share of total active debt held by the top ``top_fraction`` of debtors.
 
-    ``active_debt`` has ``user_id, debt``. Only debtors above an approximate
-    quantile cut (widened by ``slack`` and verified by an exact count) are ranked
-    exactly, so the ranking never sees more than about ``top_fraction + slack`` of
-    the debtors.
+    ``active_debt`` has ``user_id, debt``. The top debtors hold all debts above the last
+    one's, and that debt as often as places are left; equal debts need no order.
     """
     spark = active_debt.sparkSession
-    debtors = active_debt.where(F.col("debt") > 0)
+    debtors = materialize(active_debt.where(F.col("debt") > 0).select("debt"), "debts")
     totals = debtors.agg(F.count(F.lit(1)).alias("n"), F.sum("debt").alias("total")).first()
     n, total = int(totals["n"]), totals["total"]
+    schema = ("n_debtors bigint, top_n bigint, top_debt decimal(20,2), total_debt decimal(20,2), "
+              "top_share double")
     if n == 0:
-        return spark.createDataFrame(
-            [(0, 0, None, None, None)],
-            "n_debtors bigint, top_n bigint, top_debt decimal(20,2), total_debt decimal(20,2), "
-            "top_share double")
+        return spark.createDataFrame([(0, 0, None, None, None)], schema)
     frac = Fraction(top_fraction).limit_denominator(1_000_000)
     top_n = -(-n * frac.numerator // frac.denominator)
-    q = max(0.0, 1.0 - top_n / n - slack)
-    cut = debtors.select(F.percentile_approx("debt", q, 10000).alias("c")).first()["c"]
-    candidates = debtors.where(F.col("debt") >= F.lit(cut))
-    if candidates.count() < top_n:
-        candidates = debtors
-    order = Window.orderBy(F.desc("debt"), F.asc("user_id"))
-    top = (candidates.withColumn("_r", F.row_number().over(order))
-           .where(F.col("_r") <= top_n).agg(F.sum("debt").alias("top_debt")))
-    return top.select(
-        F.lit(n).cast("long").alias("n_debtors"), F.lit(top_n).cast("long").alias("top_n"),
-        F.col("top_debt").cast("decimal(20,2)").alias("top_debt"),
-        F.lit(total).cast("decimal(20,2)").alias("total_debt"),
-        (F.col("top_debt").cast("double") / F.lit(total).cast("double")).alias("top_share"))
+    last, above, n_above = nth_largest(debtors, "debt", top_n)
+    top_debt = above + last * (top_n - n_above)
+    return spark.createDataFrame([(n, top_n, top_debt, total, float(top_debt) / float(total))], schema)

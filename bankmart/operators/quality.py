@@ -52,15 +52,6 @@ def required_columns_report(spark: SparkSession, tables: dict) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def null_counts(df: DataFrame, columns) -> DataFrame:
-    """Count NULLs of several columns in one pass: one row per column."""
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-    wide = df.agg(*aggs)
-    stacked = F.stack(F.lit(len(columns)),
-                      *[x for c in columns for x in (F.lit(c), F.col(c))])
-    return wide.select(stacked.alias("column", "null_count"))
-
-
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values of ``column`` occurring more than once, with their counts."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)
@@ -178,3 +169,29 @@ def latest_rowcounts(metrics: DataFrame) -> DataFrame:
     return (metrics.groupBy("table").agg(newest.alias("_n"))
             .select("table", F.col("_n.timestamp").alias("last_timestamp"),
                     F.col("_n.rows_extracted").alias("rows_extracted")))
+
+
+def quality_status(results: DataFrame) -> DataFrame:
+    """One row summing up test results: tests, failed tests, and the exit status."""
+    failed = F.count_if(~F.col("passed"))
+    return results.agg(F.count(F.lit(1)).alias("tests"), failed.alias("failed_tests"),
+                       F.when(failed == 0, 0).otherwise(1).alias("exit_status"))
+
+
+def missed_load_days(metrics: DataFrame) -> DataFrame:
+    """Runs of days without a load record, per table.
+
+    A table is due every day (UTC) from its first logged day to the newest day in the
+    whole log; any record of a day counts, whatever its row count.
+    """
+    days = metrics.select("table", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))
+                          .alias("day")).distinct()
+    newest = days.agg(F.max("day")).first()[0]
+    # One day after the newest ends every table's last gap.
+    end = days.select("table").distinct().withColumn("day", F.date_add(F.lit(newest).cast("date"), 1))
+    following = F.lead("day").over(Window.partitionBy("table").orderBy("day"))
+    gaps = days.unionByName(end).withColumn("next_day", following)
+    missed = F.datediff("next_day", "day") - 1
+    return gaps.where(missed > 0).select(
+        "table", F.date_add("day", 1).alias("first_missed_day"),
+        F.date_sub("next_day", 1).alias("last_missed_day"), missed.cast("long").alias("missed_days"))

@@ -166,8 +166,31 @@ def rowcount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
                                       RULE_THRESHOLD_PCT)
 
 
+def fail_on_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of failed data tests and the exit status a scheduler's test step ends with."""
+    return quality.quality_status(run_quality_suite(spark, source_dir))
+
+
+def missed_load_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps in the load log: days on which a table's daily load left no record."""
+    return quality.missed_load_days(read(spark, source_dir, "ingestion_metrics"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
+MISSED_LOAD_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT "table", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+              FROM ingestion_metrics),
+due AS (SELECT "table", CAST(UNNEST(generate_series(MIN(day), (SELECT MAX(day) FROM days),
+                                                    INTERVAL 1 DAY)) AS DATE) AS day
+        FROM days GROUP BY "table"),
+missed AS (SELECT "table", day, day - CAST(ROW_NUMBER() OVER (PARTITION BY "table" ORDER BY day)
+                                           AS INTEGER) AS gap
+           FROM due ANTI JOIN days USING ("table", day))
+SELECT "table", MIN(day) AS first_missed_day, MAX(day) AS last_missed_day, COUNT(*) AS missed_days
+FROM missed GROUP BY "table", gap
+"""
+
 CHECK_UNIQUE_VALUES_SQL = """
 SELECT 'stg_users' AS model, 'user_id' AS "column", CAST(id AS VARCHAR) AS value,
        COUNT(*) AS occurrences FROM users WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1

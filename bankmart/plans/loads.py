@@ -185,9 +185,9 @@ def apply_extracts(spark: SparkSession, wh: Warehouse, extracts: DataFrame,
     extract is landed but not applied (as when a run is interrupted mid-way).
     """
     state = wh.current("loans")
-    done = state[2] if state and state[2] is not None else 0
+    done = state[2] if state else None
     for seq in extract_sequence(extracts):
-        if seq <= done:
+        if done is not None and seq <= done:
             continue
         if until_seq is not None and seq > until_seq:
             if land_next:
@@ -323,21 +323,6 @@ def merge_loan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read_raw("loans")
 
 
-def raw_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Version history of the raw layer after a daily load and the extract loads.
-
-    Shows, per table and version, how many folders the version spans (pure-insert
-    loads add one, rewrites and compactions start over at one), the applied
-    extract, the recorded high-water mark and the rows each load landed - what an
-    operator audits before trusting or rolling back a load.
-    """
-    wh = _fresh(spark, "history")
-    source = ParquetSource(source_dir)
-    ingest(spark, source, wh)
-    apply_extracts(spark, wh, source.read(spark, "loan_extract"))
-    return wh.history()
-
-
 def replace_table(spark: SparkSession, wh: Warehouse, source, table: str) -> DataFrame:
     """Full-replace load of one table: raw becomes exactly a full extract."""
     spec = spec_for(table)

@@ -115,7 +115,9 @@ class Warehouse:
     def _read_commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, table: str) -> tuple[int, tuple, int | None] | None:
@@ -176,6 +178,8 @@ class Warehouse:
         """
         previous = self.current(table)
         version = 1 if previous is None else previous[0] + 1
+        if batch is None and previous:
+            batch = previous[2]  # a daily load does not undo numbered batches
         path = self.raw_version_path(table, version)
         if not mark_column:
             mark = None
@@ -206,17 +210,6 @@ class Warehouse:
         return (table, rows, extracted, loaded, now)
 
     # ------------------------------------------------------------------ meta
-    def history(self) -> DataFrame:
-        """Every committed raw version: table, version, folder count, applied batch,
-        high-water mark and the rows its load landed (NULL for non-load commits)."""
-        commits = self._read_commits()
-        if commits is None:
-            return self.spark.createDataFrame(
-                [], "table string, version bigint, n_folders int, batch bigint, "
-                    "mark_column string, mark timestamp_ntz, rows_extracted bigint")
-        return commits.select("table", "version", F.size("paths").alias("n_folders"), "batch",
-                              "mark_column", "mark", "rows_extracted")
-
     def read_metrics(self) -> DataFrame:
         """The load-metrics log: one row per committed load."""
         commits = self._read_commits()

@@ -1,6 +1,6 @@
-"""The thirteen-row seed of the operational tables, and helpers to write small inputs.
+"""A small bank with one customer per typical case, and helpers to write small inputs.
 
-The rows are made up for the tests.
+All names, addresses and amounts are made up for the tests.
 """
 
 from __future__ import annotations
@@ -10,19 +10,23 @@ from decimal import Decimal as D
 
 SEED_TS = dt.datetime(2024, 1, 1)
 
-USERS = [(1, "João Silva", "joao@email.com", SEED_TS),
-         (2, "Maria Souza", "maria@email.com", SEED_TS),
-         (3, "Carlos Pereira", "carlos@email.com", SEED_TS)]
-LOANS = [(1, 1, D("5000.00"), "active", D("2.50"), SEED_TS),
-         (2, 2, D("10000.00"), "defaulted", D("3.00"), SEED_TS),
-         (3, 3, D("2000.00"), "paid", D("1.50"), SEED_TS)]
-INVESTMENTS = [(1, 1, "CDB", D("1000.00"), dt.date(2023, 1, 10)),
-               (2, 1, "TESOURO", D("500.00"), dt.date(2023, 2, 15)),
-               (3, 2, "FUNDO", D("15000.00"), dt.date(2023, 3, 1))]
-CARDS = [(1, 1, D("50.00"), "Alimentação", SEED_TS),
-         (2, 1, D("120.00"), "Transporte", SEED_TS),
-         (3, 2, D("5000.00"), "Viagem", SEED_TS),
-         (4, 3, D("15.00"), "Alimentação", SEED_TS)]
+# 1 only owes, 2 is wealthy and has a single name, 3 has settled all, 4 does nothing.
+USERS = [(1, "Beatriz Nogueira Lima", "bia@example.org", SEED_TS),
+         (2, "Tomé", "tome@example.org", SEED_TS),
+         (3, "Iara Prado", "iara@example.org", SEED_TS),
+         (4, "Davi Rocha", "davi@example.org", None)]
+LOANS = [(1, 1, D("800.00"), "active", D("1.90"), SEED_TS),
+         (2, 1, D("200.50"), "active", None, SEED_TS),
+         (3, 2, D("9999.99"), "paid", D("4.25"), SEED_TS),
+         (4, 3, D("0.01"), "defaulted", D("7.00"), SEED_TS),
+         (5, None, D("50.00"), "active", D("2.00"), SEED_TS)]
+INVESTMENTS = [(1, 2, "LCI", D("250000.00"), dt.date(2023, 5, 2)),
+               (2, 2, "FII", D("0.01"), dt.date(2023, 5, 2)),
+               (3, 3, "CRA", None, dt.date(2022, 11, 30))]
+CARDS = [(1, 1, D("30.25"), "Mercado", SEED_TS),
+         (2, 1, D("-10.25"), "Mercado", SEED_TS),
+         (3, 3, D("7.00"), None, SEED_TS),
+         (4, 99, D("5.00"), "Lazer", SEED_TS)]
 
 SCHEMAS = {
     "users": "id bigint, name string, email string, created_at timestamp_ntz",

@@ -12,6 +12,7 @@ TS = dt.datetime(2024, 1, 1)
 
 
 @pytest.mark.parametrize("job,sql", [
+    (jobs.missed_load_days, jobs.MISSED_LOAD_DAYS_SQL),
     (jobs.check_unique_values, jobs.CHECK_UNIQUE_VALUES_SQL),
     (jobs.check_not_null, jobs.CHECK_NOT_NULL_SQL),
     (jobs.check_loan_amount_range, jobs.CHECK_LOAN_AMOUNT_RANGE_SQL),
@@ -95,3 +96,11 @@ def test_required_columns(spark, tmp_path):
     with pytest.raises(quality.MissingColumnsError, match="name.*email"):
         quality.validate_required_columns(spark.read.parquet(f"{folder}/users.parquet"),
                                           ("id", "name", "email", "created_at"), "users")
+
+
+def test_quality_status_counts_failures(spark, tmp_path):
+    row = jobs.fail_on_quality_tests(spark, write_seed(spark, str(tmp_path))).first()
+    assert tuple(row) == (9, 0, 0)
+    bad = write_seed(spark, str(tmp_path), loans=[(1, 1, D("-5.00"), "late", None, TS)])
+    row = jobs.fail_on_quality_tests(spark, bad).first()
+    assert row.tests == 9 and row.failed_tests > 0 and row.exit_status == 1

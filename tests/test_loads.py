@@ -13,7 +13,7 @@ from tests.oracle import rows_of
 from tests.seed import SEED_TS, write_seed
 
 PATTERN = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)"
-                     r"(Z|[+-]\d{2}:\d{2})?)?$")
+                     r"(Z|[+-]\d{2}:\d{2})?)?\Z")
 
 
 def parse(text):
@@ -51,7 +51,9 @@ def replay_extracts(folder, use_mark=True):
         held = {r[0] for r in raw if r[0] is not None}
         if any(keys.count(k) > 1 and k in held for k in set(keys)):
             raise loading.DuplicateKeyError(seq)
-        raw = [r for r in raw if r[0] is None or r[0] not in set(keys)] + batch
+        by_key = {b[0]: b for b in batch if b[0] is not None}
+        raw = [r if r[0] is None else by_key.get(r[0], r) for r in raw] + [
+            b for b in batch if b[0] is None or b[0] not in held]
     return sorted(raw, key=lambda r: tuple((v is None, repr(v)) for v in r))
 
 
@@ -60,7 +62,7 @@ def test_seed_first_load_and_rerun(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     first = {r.table: r.rows_extracted for r in
              loads.ingest(spark, ParquetSource(folder), wh).collect()}
-    assert first == {"users": 3, "loans": 3, "investments": 3, "card_transactions": 4}
+    assert first == {"users": 4, "loans": 5, "investments": 3, "card_transactions": 4}
     before = {t: rows_of(wh.read_raw(t)) for t in first}
     second = {r.table: r.rows_extracted for r in
               loads.ingest(spark, ParquetSource(folder), wh).collect()}
@@ -153,19 +155,26 @@ def test_first_load_keeps_every_row(spark, data_root):
     assert rows_of(raw) == rows_of(spark.read.parquet(f"{folder}/card_transactions.parquet"))
 
 
-def test_history_records_appends_and_marks(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    rows = loads.raw_snapshot_history(spark, folder).orderBy("table", "version").collect()
-    loans = [r for r in rows if r.table == "loans"]
-    assert [r.version for r in loans] == list(range(1, len(loans) + 1))
-    assert loans[0].n_folders == 1 and loans[0].batch is None
-    # pure-insert extract loads add a folder instead of rewriting raw
-    assert any(r.n_folders > 1 for r in loans)
-    assert [r.batch for r in loans[1:]] == sorted(r.batch for r in loans[1:])
-    marks = [r.mark for r in loans if r.mark is not None]
-    assert marks == sorted(marks)
-    assert {r.table for r in rows} == {"users", "loans", "investments", "card_transactions"}
-    assert sum(r.rows_extracted for r in loans) == loads.apply_loan_extracts(spark, folder).count()
+def test_upsert_updates_every_matching_row(spark):
+    target = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c")], "id long, v string")
+    batch = spark.createDataFrame([(7, "new")], "id long, v string")
+    assert rows_of(loading.upsert(target, batch, "id")) == [(7, "new"), (7, "new"), (8, "c")]
+
+
+@pytest.mark.parametrize("use_mark", [True, False])
+def test_extracts_apply_once_across_daily_loads(spark, tmp_path, use_mark):
+    extract = [(None, 1, D("5.00"), "active", None, "2024-02-01", 0, "core"),
+               (9, 1, D("6.00"), "active", None, "2024-02-02", 1, "core")]
+    folder = write_seed(spark, str(tmp_path / "src"), loan_extract=extract)
+    source, wh = ParquetSource(folder), Warehouse(spark, str(tmp_path / "wh"))
+    extracts = source.read(spark, "loan_extract")
+    loads.ingest(spark, source, wh)
+    loads.apply_extracts(spark, wh, extracts, use_mark)
+    after = rows_of(wh.read_raw("loans"))
+    assert len(after) == 7
+    loads.ingest(spark, source, wh)
+    loads.apply_extracts(spark, wh, extracts, use_mark)
+    assert rows_of(wh.read_raw("loans")) == after
 
 
 def test_rerun_warns_on_the_row_count_drop(spark, tmp_path, caplog):

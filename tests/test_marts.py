@@ -18,22 +18,23 @@ def seed_dir(spark, tmp_path_factory):
 def test_seed_kpis_and_ranking(spark, seed_dir):
     top = jobs.top_customers_by_balance(spark, seed_dir).orderBy("rank").collect()
     assert [(r.user_id, r.saldo_liquido, r.segmento_cliente) for r in top] == [
-        (2, D("15000.00"), "Varejo"), (3, D("0.00"), "Varejo"), (1, D("-3500.00"), "Varejo")]
+        (2, D("250000.01"), "Alta Renda"), (3, D("0.00"), "Varejo"), (4, D("0.00"), "Varejo"),
+        (1, D("-1000.50"), "Varejo")]
     kpi = {r.user_id: r for r in jobs.kpi_performance_geral(spark, seed_dir).collect()}
-    assert kpi[1].total_investido == D("1500.00")
-    assert kpi[1].total_divida_ativa == D("5000.00")
-    assert kpi[1].gastos_totais_cartao == D("170.00")
+    assert kpi[1].total_investido == D("0.00")
+    assert kpi[1].total_divida_ativa == D("1000.50")
+    assert kpi[1].gastos_totais_cartao == D("20.00")
 
 
 def test_seed_report_records(spark, seed_dir):
     rows = jobs.customer_report(spark, seed_dir, allow_pii="false").orderBy("rank").collect()
     records = [json.loads(r.record) for r in rows]
-    assert [r["nome"] for r in records] == ["Maria S.", "Carlos P.", "João S."]
-    assert rows[2].record == '{"nome":"João S.","saldo":-3500.00,"categoria":"Varejo"}'
-    clear = jobs.customer_report(spark, seed_dir, allow_pii="true").orderBy("rank").first()
-    assert json.loads(clear.record)["nome"] == "Maria Souza"
-    masked = jobs.customer_report(spark, seed_dir, allow_pii="TRUE").orderBy("rank").first()
-    assert json.loads(masked.record)["nome"] == "Maria S."
+    assert [r["nome"] for r in records] == ["Tomé", "Iara P.", "Davi R.", "Beatriz N."]
+    assert rows[3].record == '{"nome":"Beatriz N.","saldo":-1000.50,"categoria":"Varejo"}'
+    clear = jobs.customer_report(spark, seed_dir, allow_pii="true").orderBy("rank").collect()[1]
+    assert json.loads(clear.record)["nome"] == "Iara Prado"
+    masked = jobs.customer_report(spark, seed_dir, allow_pii="TRUE").orderBy("rank").collect()[1]
+    assert json.loads(masked.record)["nome"] == "Iara P."
 
 
 def test_fact_flags_and_orphans(spark, tmp_path):
@@ -42,7 +43,7 @@ def test_fact_flags_and_orphans(spark, tmp_path):
              (3, None, D("1.00"), " defaulted", None, None)]
     folder = write_seed(spark, str(tmp_path), loans=loans)
     rows = {r.loan_id: r for r in jobs.fact_credito(spark, folder).collect()}
-    assert rows[1].is_inadimplente is True and rows[1].nome_completo == "João Silva"
+    assert rows[1].is_inadimplente is True and rows[1].nome_completo == "Beatriz Nogueira Lima"
     assert rows[2].is_inadimplente is False and rows[2].nome_completo is None
     assert rows[3].is_inadimplente is False
 
