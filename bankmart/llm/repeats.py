@@ -5,10 +5,11 @@ short stretch inside it whose fingerprint is smallest. Equal windows have equal
 anchors at equal distances, so only windows with a common anchor can be equal, and
 neighbouring windows mostly share theirs. A *run* is such a group of neighbours; there
 are a few runs for every hundred symbols. Runs are grouped by anchor first; where an
-anchor is followed by different texts, the group is split by the whole run's text, and
-only what is still open is split by single windows. All groupings are counts and
-minimums that Spark pre-aggregates, so a passage in a third of all documents costs
-no task more than its share.
+anchor is followed by different texts, the group is split by the whole run's text. What is
+still open is cut into *blocks* of a few neighbouring windows, which are grouped in the same way by the
+text that all windows of a block have in common. Only blocks at the ends of a repeat
+are split into single windows. All groupings are counts and minimums that Spark
+pre-aggregates, so a passage in a third of all documents costs no task more than its share.
 """
 
 from __future__ import annotations
@@ -33,16 +34,30 @@ def _symbols(text, unit: str, prints: Fingerprints) -> np.ndarray:
     return word_codes(data, prints)[0] if unit == "word" else BYTE_CODES[data]
 
 
-def _runs(symbols: np.ndarray, window: int, gram: int, prints: Fingerprints):
-    """Starts, window counts, anchors and content fingerprints of a text's runs."""
-    sums = prints.sums(symbols)
+def _runs(sums: np.ndarray, window: int, gram: int, prints: Fingerprints):
+    """Starts, window counts, places of the anchor and its fingerprints of a text's runs."""
     grams = prints.windows(sums, gram)
     place = np.arange(len(grams), dtype=np.uint64)
     least = sliding_minimum((grams & HIGH_HALF) | place, window - gram + 1) & LOW_HALF
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    ends = np.append(starts[1:], len(least))
-    return (starts, ends - starts, grams[least[starts].astype(np.int64)],
-            prints.stretch(sums, starts, ends - 1 + window))
+    at = least[starts].astype(np.int64)
+    return starts, np.diff(np.append(starts, len(least))), at, grams[at]
+
+
+def _blocks(starts: np.ndarray, counts: np.ndarray, at: np.ndarray, window: int, size: int):
+    """Cut runs into blocks of up to ``size`` windows at fixed distances from the anchor.
+
+    Returns starts and window counts of the blocks, and where the text begins that every
+    block at this distance has in common; it is ``window - size + 1`` symbols long.
+    """
+    far, near = (at - starts) // size, (at - starts - counts + 1) // size
+    pieces = far - near + 1
+    run = np.repeat(np.arange(len(starts)), pieces)
+    distance = far[run] - (np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    common = at[run] - distance * size
+    first = np.maximum(starts[run], common - size + 1)
+    last = np.minimum(starts[run] + counts[run] - 1, common)
+    return first, last - first + 1, common
 
 
 def _table(doc_ids, starts, windows, anchors, contents) -> pa.RecordBatch:
@@ -75,6 +90,14 @@ def _grouped(rows: Iterator, limit: int = 200_000) -> Iterator[pa.RecordBatch]:
         yield _emit(parts, ids)
 
 
+def _opened(batches: Iterator, unit: str, prints: Fingerprints) -> Iterator:
+    """Id, symbols, and starts and window counts of the open stretches of each document."""
+    for batch in batches:
+        for doc_id, text, stretches in zip(*(batch.column(i) for i in range(3))):
+            yield (doc_id.as_py(), _symbols(text, unit, prints),
+                   *(stretches.values.field(i).to_numpy() for i in range(2)))
+
+
 def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
                    by_document: bool) -> DataFrame:
     """Every stretch of at least ``window`` symbols that occurs more than once.
@@ -89,6 +112,8 @@ def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
     and texts shorter than a window have none.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    size = max(1, window // 8)
+    place = F.struct("doc_id", "start")
 
     def find_runs(batches):
         prints = Fingerprints()
@@ -98,47 +123,63 @@ def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
                     symbols = _symbols(text, unit, prints)
                     if len(symbols) >= window:
-                        yield doc_id.as_py(), _runs(symbols, window, gram, prints)
+                        sums = prints.sums(symbols)
+                        starts, counts, _, anchors = _runs(sums, window, gram, prints)
+                        yield doc_id.as_py(), (starts, counts, anchors, prints.stretch(
+                            sums, starts, starts + counts - 1 + window))
 
         yield from _grouped(rows())
 
-    runs = materialize(docs.mapInArrow(find_runs, RUNS), "runs")
-    # Groups are written before they are joined: a join of two plain exchanges can split a
-    # group that holds a large share of all rows over many tasks.
-    anchors = materialize(
-        runs.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-        .where(F.col("n") > 1).select("anchor", "mixed"), "anchors")
-    repeated = materialize(runs.join(anchors, "anchor"), "repeated-anchors")
-    place = F.struct("doc_id", "start")
-    contents = materialize(repeated.groupBy("anchor", "content").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "contents")
-    repeated = materialize(repeated.join(contents, ["anchor", "content"]), "repeated-runs")
+    def find_blocks(batches):
+        prints = Fingerprints()
 
-    # A run may differ from all others as a whole and still share windows with them.
-    same_first = (F.col("doc_id") == F.col("first.doc_id") if by_document
-                  else place == F.col("first"))
-    still_open = (repeated.where(F.col("mixed") & same_first).groupBy("doc_id")
-                  .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+        def rows():
+            for doc_id, symbols, open_starts, _ in _opened(batches, unit, prints):
+                sums = prints.sums(symbols)
+                starts, counts, at, _ = _runs(sums, window, gram, prints)
+                chosen = np.isin(starts, open_starts)
+                starts, counts, common = _blocks(starts[chosen], counts[chosen], at[chosen], window, size)
+                yield doc_id, (starts, counts, prints.stretch(sums, common, common + window - size + 1),
+                               prints.stretch(sums, starts, starts + counts - 1 + window))
+
+        yield from _grouped(rows())
 
     def find_windows(batches):
         prints = Fingerprints()
         second = Fingerprints(0xD6E8FEB86659FD93)
 
         def rows():
-            for batch in batches:
-                for doc_id, text, runs in zip(*(batch.column(i) for i in range(3))):
-                    symbols = _symbols(text, unit, prints)
-                    starts = runs.values.field(0).to_numpy()
-                    counts = runs.values.field(1).to_numpy()
-                    at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                    at = at[at + window <= len(symbols)]
-                    yield doc_id.as_py(), (at, None, *(
-                        p.stretch(p.sums(symbols), at, at + window) for p in (prints, second)))
+            for doc_id, symbols, starts, counts in _opened(batches, unit, prints):
+                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                at = at[at + window <= len(symbols)]
+                yield doc_id, (at, None, *(
+                    p.stretch(p.sums(symbols), at, at + window) for p in (prints, second)))
 
         yield from _grouped(rows())
 
-    windows = materialize(docs.join(still_open, "doc_id").mapInArrow(find_windows, WINDOWS), "windows")
+    def settle(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Rows whose anchor repeats, with the earliest equal row, and per document those to split."""
+        # Groups are written before they are joined: a join of two plain exchanges can split a
+        # group that holds a large share of all rows over many tasks.
+        anchors = materialize(
+            rows.groupBy("anchor")
+            .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+            .where(F.col("n") > 1).select("anchor", "mixed"), f"{name}-anchors")
+        repeated = materialize(rows.join(anchors, "anchor"), f"{name}-repeated")
+        contents = materialize(repeated.groupBy("anchor", "content").agg(
+            F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), f"{name}-contents")
+        repeated = materialize(repeated.join(contents, ["anchor", "content"]), f"{name}-settled")
+        # Rows may differ from all others as a whole and still share windows with them.
+        same_first = (F.col("doc_id") == F.col("first.doc_id") if by_document
+                      else place == F.col("first"))
+        still_open = (repeated.where(F.col("mixed") & same_first).groupBy("doc_id")
+                      .agg(F.collect_list(F.struct("start", "windows")).alias("open")))
+        return repeated, still_open
+
+    runs, open_runs = settle(materialize(docs.mapInArrow(find_runs, RUNS), "runs"), "runs")
+    blocks, open_blocks = settle(materialize(
+        docs.join(open_runs, "doc_id").mapInArrow(find_blocks, RUNS), "blocks"), "blocks")
+    windows = materialize(docs.join(open_blocks, "doc_id").mapInArrow(find_windows, WINDOWS), "windows")
     classes = materialize(
         windows.groupBy("anchor", "content")
         .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -152,4 +193,4 @@ def shared_windows(docs: DataFrame, unit: str, window: int, gram: int,
                                       F.col("first.doc_id").alias("first_doc"),
                                       F.col("first.start").alias("first_start"), "copies")
 
-    return shared(repeated).unionByName(shared(matched))
+    return shared(runs).unionByName(shared(blocks)).unionByName(shared(matched))
