@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 from bankmart.functions.rules import month_start, zero_if_null
 from bankmart.functions.text import category_key
 from bankmart.functions.timestamps import epoch_micros
-from bankmart.session import ensure_checkpoint_dir
+from bankmart.session import ensure_checkpoint_dir, materialize
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 
 
-def dedup_by_id(cards: DataFrame) -> DataFrame:
-    """One row per card id (re-delivered rows are exact copies)."""
-    return cards.dropDuplicates(["id"])
+def dedup_by_id(cards: DataFrame, *columns: str) -> DataFrame:
+    """One row per card id with the columns named (all by default).
+
+    Re-delivered rows are exact copies, so whole rows are compared: that is a hash aggregate,
+    and filters on the result reach the scan.
+    """
+    return (cards.select("id", *columns) if columns else cards).distinct()
 
 
 #: Distinct spellings up to which the spelling-to-key table is broadcast.
@@ -67,7 +71,8 @@ def category_normalization(cards: DataFrame) -> DataFrame:
 
 def monthly_spend_by_category(cards: DataFrame) -> DataFrame:
     """Spend, transactions and users per calendar month and category key."""
-    rows = dedup_by_id(with_category_key(cards)).where(F.col("transaction_date").isNotNull())
+    rows = dedup_by_id(with_category_key(cards), "user_id", "amount", "transaction_date", "category_key")
+    rows = rows.where(F.col("transaction_date").isNotNull())
     return (rows.groupBy(month_start(F.col("transaction_date")).alias("month"), "category_key")
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  zero_if_null(F.sum("amount")).alias("total_amount"),
@@ -76,8 +81,8 @@ def monthly_spend_by_category(cards: DataFrame) -> DataFrame:
 
 def monthly_spend_per_user(cards: DataFrame) -> DataFrame:
     """Card spend per user and calendar month over distinct transactions."""
-    rows = dedup_by_id(cards).where(F.col("user_id").isNotNull()
-                                    & F.col("transaction_date").isNotNull())
+    rows = dedup_by_id(cards, "user_id", "amount", "transaction_date").where(
+        F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
     return (rows.groupBy("user_id", month_start(F.col("transaction_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  zero_if_null(F.sum("amount")).alias("total_amount")))
@@ -89,8 +94,8 @@ def rolling_spend(cards: DataFrame, days: int = 30) -> DataFrame:
     Rows are first reduced to one per (user, day); the trailing window then runs
     over at most one row per calendar day of each user.
     """
-    rows = dedup_by_id(cards).where(F.col("user_id").isNotNull()
-                                    & F.col("transaction_date").isNotNull())
+    rows = dedup_by_id(cards, "user_id", "amount", "transaction_date").where(
+        F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
     daily = (rows.groupBy("user_id", F.to_date("transaction_date").alias("day"))
              .agg(zero_if_null(F.sum(F.coalesce(F.col("amount"), F.lit(0)))).alias("day_amount"),
                   F.count(F.lit(1)).alias("n_day")))
@@ -104,7 +109,7 @@ def rolling_spend(cards: DataFrame, days: int = 30) -> DataFrame:
 
 def top_categories_per_user(cards: DataFrame, k: int = 3) -> DataFrame:
     """Each user's ``k`` categories with the highest spend (ties by key)."""
-    rows = dedup_by_id(with_category_key(cards)).where(
+    rows = dedup_by_id(with_category_key(cards), "user_id", "amount", "category", "category_key").where(
         F.col("user_id").isNotNull() & F.col("category").isNotNull() & F.col("amount").isNotNull())
     spend = rows.groupBy("user_id", "category_key").agg(F.sum("amount").alias("spend"))
     order = Window.partitionBy("user_id").orderBy(F.desc("spend"), F.asc("category_key"))
@@ -115,7 +120,7 @@ def top_categories_per_user(cards: DataFrame, k: int = 3) -> DataFrame:
 
 def _purchases(cards: DataFrame) -> DataFrame:
     """Distinct purchases with a known user and time."""
-    return (dedup_by_id(cards)
+    return (dedup_by_id(cards, "user_id", "amount", "transaction_date")
             .where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
             .select("id", "user_id", "amount", F.col("transaction_date").alias("ts")))
 
@@ -203,35 +208,36 @@ def burst_alerts(cards: DataFrame, min_count: int = 5, window_minutes: int = 10)
                     F.col("n_in_window").cast("long")))
 
 
-def prior_max_by_id(rows: DataFrame, value: str, block_size: int = 1 << 16) -> DataFrame:
+def prior_max_by_id(rows: DataFrame, value: str) -> DataFrame:
     """Add ``prior_max``: the greatest ``value`` among rows with a smaller id.
 
-    Ids are cut into blocks of ``block_size``. A running maximum runs inside each
-    block, and a prefix maximum over the per-block maxima (one row per block)
-    supplies everything before the block, so no single task sees every row.
+    Rows are written in ranges of ids of about equal size, however sparse the ids are. A running
+    maximum runs inside each range, and the maxima of the ranges before (one row
+    per range) supply the rest, so no single task sees every row. Rows without an id
+    precede no other row.
     """
-    blocked = rows.withColumn("_block", F.floor(F.col("id") / F.lit(block_size)))
-    blocks = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_block", F.max("_block_max").over(before).alias("_before_block"))
-    inside = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = blocked.withColumn("_inside", F.max(value).over(inside))
-    return (blocked.join(blocks, "_block", "left")
-            .withColumn("prior_max", F.greatest(F.col("_inside"), F.col("_before_block")))
-            .drop("_block", "_inside", "_before_block"))
-
-
-def late_arrivals(cards: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    ranges = materialize(rows.repartitionByRange("id").withColumn("_range", F.spark_partition_id()), "id-ranges")
+    known = F.when(F.col("id").isNotNull(), F.col(value))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    maxima = ranges.groupBy("_range").agg(F.max(known).alias("_max")).select(
+        "_range", F.max("_max").over(before).alias("_before"))
+    inside = Window.partitionBy("_range").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("_inside", F.max(known).over(inside)).join(maxima, "_range")
+            .withColumn("prior_max", F.greatest("_inside", "_before"))
+            .drop("_range", "_inside", "_before"))
+
+
+def late_arrivals(cards: DataFrame) -> DataFrame:
     """Transactions whose time is earlier than a purchase that arrived before them.
 
-    Re-delivered copies share their id and time, so they change neither a block's
+    Re-delivered copies share their id and time, so they change neither a range's
     greatest time nor whether a row is late (a copy counted among a row's
     predecessors can only raise the maximum to the row's own time, which is not
     later than it). The running maximum therefore runs on the delivered rows, and
     only the late rows - usually a small share - are deduplicated.
     """
     rows = cards.where(F.col("transaction_date").isNotNull()).select("id", "transaction_date")
-    rows = prior_max_by_id(rows, "transaction_date", block_size)
+    rows = prior_max_by_id(rows, "transaction_date")
     late = rows.where(F.col("transaction_date") < F.col("prior_max")).dropDuplicates(["id"])
     return late.select("id", "transaction_date", "prior_max",
                        F.timestamp_diff("SECOND", F.col("transaction_date"), F.col("prior_max"))
@@ -240,8 +246,8 @@ def late_arrivals(cards: DataFrame, block_size: int = 1 << 16) -> DataFrame:
 
 def amount_outliers(cards: DataFrame, min_transactions: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Purchases more than ``sigmas`` population standard deviations above the user mean."""
-    rows = (dedup_by_id(cards).where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-            .select("id", "user_id", "amount"))
+    rows = dedup_by_id(cards, "user_id", "amount").where(
+        F.col("user_id").isNotNull() & F.col("amount").isNotNull())
     value = F.col("amount").cast("double")
     stats = (rows.groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(value).alias("user_mean"),
@@ -254,7 +260,7 @@ def amount_outliers(cards: DataFrame, min_transactions: int = 10, sigmas: float
 
 def top_users_share(cards: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with the most distinct transactions and their share of all."""
-    ids = cards.select("id", "user_id").dropDuplicates(["id"])
+    ids = dedup_by_id(cards, "user_id")
     total = ids.select(F.count(F.lit(1))).scalar()
     per_user = (ids.where(F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n_transactions")))

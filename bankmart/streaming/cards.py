@@ -38,14 +38,20 @@ def upsert_new_ids(raw_path: str, block_size: int = ID_BLOCK):
 
 
 def stream_card_ingest_dedup(spark: SparkSession, source_dir: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Continuously load card transactions into raw, one row per transaction id."""
-    work = new_work_folder(spark, "stream-cards")
+                             max_files_per_trigger: int | None = None,
+                             work_folder: str | None = None) -> DataFrame:
+    """Continuously load card transactions into raw, one row per transaction id.
+
+    Raw table and progress live in ``work_folder``; called again with the same folder, the
+    load resumes where it stopped. Without one, a new folder is used.
+    """
+    work = work_folder or new_work_folder(spark, "stream-cards")
     raw = f"{work}/raw/card_transactions"
     stream = ParquetSource(source_dir).read_stream(spark, "card_transactions",
                                                    max_files_per_trigger)
     run_available(stream, f"{work}/checkpoints/ingest", upsert_new_ids(raw))
-    return spark.read.parquet(raw).drop("id_block")
+    loaded = read_batches(spark, raw)
+    return spark.createDataFrame([], stream.schema) if loaded is None else loaded.drop("id_block")
 
 
 # -------------------------------------------------------------------- burst alerts
@@ -93,14 +99,32 @@ def burst_state_update(work: str, min_count: int = 5, window_minutes: int = 10,
     arrived_path, accepted_path = f"{work}/arrived", f"{work}/accepted"
     maxes_path, alerts_path = f"{work}/maxes", f"{work}/alerts"
 
+    def alerts_of(accepted: DataFrame, batch_id: int) -> DataFrame:
+        new = accepted.where(F.col("batch") == batch_id)
+        reach = F.timestamp_add("MINUTE", F.lit(window_minutes), F.col("ts"))
+        touched = (new.select("user_id", "day")
+                   .unionByName(new.select("user_id", F.to_date(reach).alias("day")))
+                   .distinct())
+        with_context = touched.unionByName(
+            touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
+        months = [r[0] for r in
+                  with_context.select(F.trunc("day", "month")).distinct().collect()]
+        pool = accepted.where(F.col("month").isin(months)).join(with_context, ["user_id", "day"], "left_semi")
+        counts = burst_counts(pool.select("id", "user_id", "ts"), window_minutes)
+        return (counts.withColumn("day", F.to_date("ts"))
+                .join(touched, ["user_id", "day"], "left_semi")
+                .where(F.col("n_in_window") >= min_count)
+                .select("id", "user_id", F.col("ts").alias("transaction_date"),
+                        F.col("n_in_window").cast("long")))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = (batch.select("id", "user_id", "transaction_date").dropDuplicates(["id"])
                 .withColumn("id_block", F.floor(F.col("id") / F.lit(block_size))))
         arrived = read_batches(spark, arrived_path, before=batch_id)
         if arrived is not None:
-            blocks = [r[0] for r in rows.select("id_block").distinct().collect()]
-            held = arrived.where(F.col("id_block").isin(blocks)).select("id")
+            touched_blocks = rows.select("id_block").distinct()
+            held = arrived.join(touched_blocks, "id_block", "left_semi").select("id")
             rows = rows.join(held, "id", "left_anti")
         rows = rows.cache()
         maxes = read_batches(spark, maxes_path, before=batch_id)
@@ -112,29 +136,11 @@ def burst_state_update(work: str, min_count: int = 5, window_minutes: int = 10,
                        F.to_date("transaction_date").alias("day"),
                        F.trunc(F.to_date("transaction_date"), "month").alias("month")))
         write_batch(new, accepted_path, batch_id, partition_by="month")
-        new = (read_batches(spark, accepted_path).where(F.col("batch") == batch_id)
-               .drop("batch", "month"))
-        reach = F.timestamp_add("MINUTE", F.lit(window_minutes), F.col("ts"))
-        touched = (new.select("user_id", "day")
-                   .unionByName(new.select("user_id", F.to_date(reach).alias("day")))
-                   .distinct())
-        with_context = touched.unionByName(
-            touched.select("user_id", F.date_sub("day", 1).alias("day"))).distinct().cache()
-        months = [r[0] for r in
-                  with_context.select(F.trunc("day", "month")).distinct().collect()]
-        accepted = read_batches(spark, accepted_path).where(
-            (F.col("batch") <= batch_id) & F.col("month").isin(months))
-        pool = accepted.join(with_context, ["user_id", "day"], "left_semi")
-        counts = burst_counts(pool.select("id", "user_id", "ts"), window_minutes)
-        counts = (counts.withColumn("day", F.to_date("ts"))
-                  .join(touched, ["user_id", "day"], "left_semi")
-                  .where(F.col("n_in_window") >= min_count)
-                  .select("id", "user_id", F.col("ts").alias("transaction_date"),
-                          F.col("n_in_window").cast("long")))
-        write_batch(counts, alerts_path, batch_id)
+        accepted = read_batches(spark, accepted_path)
+        if accepted is not None:
+            write_batch(alerts_of(accepted.where(F.col("batch") <= batch_id), batch_id), alerts_path, batch_id)
         write_batch(rows.agg(F.max("transaction_date").alias("m")), maxes_path, batch_id)
         write_batch(rows.select("id", "id_block"), arrived_path, batch_id, partition_by="id_block")
-        with_context.unpersist()
         rows.unpersist()
     return apply
 
@@ -151,9 +157,13 @@ def final_alerts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def stream_card_burst_alerts(spark: SparkSession, source_dir: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Velocity alerts on the card stream, ignoring purchases more than a day late."""
-    work = new_work_folder(spark, "stream-bursts")
+                             max_files_per_trigger: int | None = None,
+                             work_folder: str | None = None) -> DataFrame:
+    """Velocity alerts on the card stream, ignoring purchases more than a day late.
+
+    Called again with the same ``work_folder``, the job resumes where it stopped.
+    """
+    work = work_folder or new_work_folder(spark, "stream-bursts")
     stream = ParquetSource(source_dir).read_stream(spark, "card_transactions",
                                                    max_files_per_trigger)
     run_available(stream, f"{work}/checkpoints/bursts", burst_state_update(f"{work}/state"))

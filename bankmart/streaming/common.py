@@ -31,7 +31,10 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     """
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # No batch was written yet, or none that held rows.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))

@@ -33,12 +33,17 @@ def extract_buffer_update(wh: Warehouse, buffer: str):
 
 
 def stream_loan_extract_upsert(spark: SparkSession, source_dir: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The loan-extract load run continuously over the delivered extracts."""
-    work = new_work_folder(spark, "stream-extracts")
+                               max_files_per_trigger: int | None = None,
+                               work_folder: str | None = None) -> DataFrame:
+    """The loan-extract load run continuously over the delivered extracts.
+
+    Called again with the same ``work_folder``, the load resumes where it stopped.
+    """
+    work = work_folder or new_work_folder(spark, "stream-extracts")
     wh = Warehouse(spark, f"{work}/warehouse")
     source = ParquetSource(source_dir)
-    ingest(spark, source, wh, (spec_for("loans"),))
+    if not wh.raw_exists("loans"):
+        ingest(spark, source, wh, (spec_for("loans"),))
     stream = source.read_stream(spark, "loan_extract", max_files_per_trigger)
     buffer = f"{work}/buffer"
     run_available(stream, f"{work}/checkpoints/extracts", extract_buffer_update(wh, buffer))

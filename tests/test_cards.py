@@ -63,7 +63,7 @@ def test_bursts_across_midnight(spark, tmp_path):
         folder, jobs.CARD_BURST_ALERTS_SQL)
 
 
-def test_late_arrivals_over_blocks(spark, tmp_path):
+def test_late_arrivals_over_id_ranges(spark, tmp_path):
     base = dt.datetime(2024, 1, 1)
     times = [5, 1, 7, 6, None, 2, 9, 8]
     rows = [(i + 1, 1, D("1.00"), "x", None if t is None else base + dt.timedelta(hours=t))
@@ -71,10 +71,10 @@ def test_late_arrivals_over_blocks(spark, tmp_path):
     rows += [rows[1], rows[3], rows[6]]  # re-delivered copies change nothing
     df = spark.createDataFrame(rows, "id bigint, user_id bigint, amount decimal(10,2), "
                                      "category string, transaction_date timestamp_ntz")
-    for block in (1, 2, 3, 1 << 16):
-        out = ops.late_arrivals(df, block).collect()
+    for step in (1, 10**12):  # dense and sparse ids
+        out = ops.late_arrivals(df.withColumn("id", df["id"] * step)).collect()
         assert len(out) == 4
-        assert {r.id: r.lag_seconds for r in out} == {2: 4 * 3600, 4: 3600, 6: 5 * 3600, 8: 3600}
+        assert {r.id // step: r.lag_seconds for r in out} == {2: 4 * 3600, 4: 3600, 6: 5 * 3600, 8: 3600}
 
 
 def test_category_key_rules(spark):

@@ -1,4 +1,5 @@
 import os
+import shutil
 import time
 
 import pytest
@@ -52,6 +53,27 @@ def test_stream_ingest_single_batch(spark, data_root):
     assert rows_of(got) == rows_of(card_jobs.dedup_card_transactions(spark, folder))
 
 
+@pytest.mark.parametrize("job", [stream_cards.stream_card_ingest_dedup, stream_cards.stream_card_burst_alerts])
+def test_card_streams_resume(spark, split_dir, tmp_path, job):
+    """Half of the files, then a restart over all of them, gives the result of one run."""
+    folder, source = tmp_path / "card_transactions.parquet", f"{split_dir}/card_transactions.parquet"
+    folder.mkdir()
+    files = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))
+    for part in (files[:2], files[2:]):
+        for f in part:
+            shutil.copy2(f"{source}/{f}", folder / f)
+        got = job(spark, str(tmp_path), 1, work_folder=str(tmp_path / "work"))
+    assert rows_of(got) == rows_of(job(spark, split_dir, 1))
+
+
+def test_bursts_without_accepted_purchases(spark, tmp_path):
+    """A first batch whose only purchase has no user raises no alert and no error."""
+    spark.sql("SELECT 1L id, CAST(NULL AS BIGINT) user_id, 'x' category, CAST(1 AS DECIMAL(10,2)) amount, "
+              "TIMESTAMP_NTZ '2024-01-01 00:00:00' transaction_date").write.parquet(
+                  str(tmp_path / "card_transactions.parquet"))
+    assert stream_cards.stream_card_burst_alerts(spark, str(tmp_path)).count() == 0
+
+
 def test_stream_bursts_match_batch(spark, data_root, split_dir):
     source = f"{data_root}/odd"
     want = rows_of(stream_cards.burst_alerts_on_time(
