@@ -8,6 +8,8 @@ are shifted by their epoch value.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,22 @@ def parse_utc_text(text: Column) -> Column:
     return F.when(matches, utc)
 
 
+def parse_declared(text: Column, form: str) -> Column:
+    """Parse text of one declared form, such as ``dd/MM/yyyy HH:mm``, as UTC; NULL when invalid.
+
+    ``yyyy``, ``MM`` and ``dd`` are needed, ``HH``, ``mm`` and ``ss`` default to zero; all other
+    characters stand for themselves, and the whole text must match.
+    """
+    pieces = re.split("(yyyy|MM|dd|HH|mm|ss)", form)
+    names = pieces[1::2]
+    pattern = "^" + "".join(rf"(\d{{{len(piece)}}})" if i % 2 else re.escape(piece)
+                            for i, piece in enumerate(pieces)) + r"\z"
+    part = {name: F.regexp_extract(text, pattern, i + 1) for i, name in enumerate(names)}
+    day = F.concat_ws("-", part["yyyy"], part["MM"], part["dd"])
+    clock = F.concat_ws(":", *[part.get(name, F.lit("00")) for name in ("HH", "mm", "ss")])
+    return F.when(text.rlike(pattern), F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
+
+
 def instant_to_utc(ts: Column) -> Column:
     """A ``TIMESTAMP`` instant as its UTC wall-clock ``TIMESTAMP_NTZ``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
@@ -74,10 +92,15 @@ def coerce_utc(column: str, data_type: T.DataType) -> Column:
         f"column {column!r} of type {data_type.simpleString()} cannot be read as a timestamp")
 
 
-def coerce_columns(df: DataFrame, columns) -> DataFrame:
-    """Coerce the listed columns in place; listed columns that are absent are skipped."""
+def coerce_columns(df: DataFrame, columns, formats=()) -> DataFrame:
+    """Coerce the listed columns in place; listed columns that are absent are skipped.
+
+    ``formats`` holds (column, form) pairs that text columns accept besides the usual forms.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     present = [c for c in columns if c in types]
     if not present:
         return df
-    return df.withColumns({c: coerce_utc(c, types[c]) for c in present})
+    return df.withColumns({c: F.coalesce(coerce_utc(c, types[c]), *[
+        parse_declared(F.col(c), form) for name, form in formats
+        if name == c and isinstance(types[c], T.StringType)]) for c in present})

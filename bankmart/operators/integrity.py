@@ -70,3 +70,23 @@ def users_without_activity(users: DataFrame, children) -> DataFrame:
                     [c.select("user_id").where(F.col("user_id").isNotNull()) for c in children])
     return (users.select(F.col("id").alias("user_id"), F.col("name").alias("nome_completo"))
             .join(active.distinct(), "user_id", "left_anti"))
+
+
+def row_differences(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Keys on which two tables disagree: ``key, difference, changed_columns``.
+
+    ``difference`` is ``missing`` (only the source has the key), ``deleted`` (only the target has
+    it) or ``stale`` (some columns differ; NULL equals NULL). Both hold a key once at most.
+    """
+    columns = [c for c in source.columns if c != key]
+    ours = target.select(F.col(key).alias("our_key"), F.struct(*columns).alias("ours"))
+    theirs = source.select(F.col(key).alias("their_key"), F.struct(*columns).alias("theirs"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col("ours")[c].eqNullSafe(F.col("theirs")[c]), F.lit(c)) for c in columns]))
+    difference = (F.when(F.col("our_key").isNull(), "missing").when(F.col("their_key").isNull(), "deleted")
+                  .when(F.size(changed) > 0, "stale"))
+    return (ours.join(theirs, F.col("our_key") == F.col("their_key"), "full_outer")
+            .select(F.coalesce("our_key", "their_key").alias(key), difference.alias("difference"),
+                    F.when(difference == "stale", changed).otherwise(F.array().cast("array<string>"))
+                    .alias("changed_columns"))
+            .where(F.col("difference").isNotNull()))

@@ -58,3 +58,18 @@ def kpi_performance_geral(stg_users: DataFrame, stg_investments: DataFrame,
         zero_if_null(F.col("total_divida")).alias("total_divida_ativa"),
         zero_if_null(F.col("gastos_cartao")).alias("gastos_totais_cartao"),
     )
+
+
+def apply_debt_changes(kpis: DataFrame, replaced: DataFrame, loans: DataFrame) -> DataFrame:
+    """The KPI mart after ``replaced`` staged loans gave way to ``loans``.
+
+    Adds ``debt_before``, the active debt that the mart held until now.
+    """
+    amount = F.col("valor_emprestimo")
+    changes = (replaced.withColumn("valor_emprestimo", -amount).unionByName(loans)
+               .where(F.col("status") == "active").groupBy("user_id").agg(F.sum(amount).alias("change")))
+    debt = F.col("total_divida_ativa")
+    return kpis.join(changes, "user_id", "left").select(
+        *[(debt + zero_if_null(F.col("change"))).cast("decimal(20,2)").alias(c)
+          if c == "total_divida_ativa" else F.col(c) for c in kpis.columns],
+        debt.alias("debt_before"))

@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from bankmart.functions.rules import zero_if_null
 from bankmart.operators import marts, report
 from bankmart.operators.cards import dedup_by_id, with_category_key
+from bankmart.operators.history import position_at_request
 from bankmart.plans.cards import category_key_sql
 from bankmart.plans.common import read, staged
 
 
+def borrower_position_at_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each borrower had borrowed, invested and spent before requesting each loan.
+
+    Nothing dated at or after a request plays a part, so the columns can train a risk model.
+    """
+    return position_at_request(*(read(spark, source_dir, name)
+                                 for name in ("loans", "investments", "card_transactions")))
+
+
 def card_spend_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card spend, transactions and users per category key and hour of day (UTC).
 
@@ -63,3 +73,21 @@ SELECT {category_key_sql('category')} AS category_key,
        COUNT(DISTINCT user_id) AS n_users
 FROM d GROUP BY 1, 2
 """
+
+BORROWER_POSITION_AT_REQUEST_SQL = """
+WITH requests AS (SELECT * FROM loans WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+l AS (SELECT r.id, COUNT(*) AS n, SUM(o.amount) AS total FROM requests r JOIN requests o
+      ON o.user_id = r.user_id AND o.created_at < r.created_at GROUP BY r.id),
+i AS (SELECT r.id, SUM(o.amount) AS total FROM requests r JOIN investments o
+      ON o.user_id = r.user_id AND o.date_invested < CAST(r.created_at AS DATE) GROUP BY r.id),
+c AS (SELECT r.id, COUNT(*) AS n, SUM(o.amount) AS total FROM requests r
+      JOIN (SELECT DISTINCT * FROM card_transactions) o
+      ON o.user_id = r.user_id AND o.transaction_date < r.created_at GROUP BY r.id)
+SELECT x.id AS loan_id, CASE WHEN r.id IS NOT NULL THEN COALESCE(l.n, 0) END AS prior_loans,
+  CAST(CASE WHEN r.id IS NOT NULL THEN COALESCE(l.total, 0) END AS DECIMAL(20,2)) AS prior_borrowed,
+  CAST(CASE WHEN r.id IS NOT NULL THEN COALESCE(i.total, 0) END AS DECIMAL(20,2)) AS invested_before,
+  CASE WHEN r.id IS NOT NULL THEN COALESCE(c.n, 0) END AS purchases_before,
+  CAST(CASE WHEN r.id IS NOT NULL THEN COALESCE(c.total, 0) END AS DECIMAL(20,2)) AS card_spend_before
+FROM loans x LEFT JOIN requests r ON r.id = x.id LEFT JOIN l ON l.id = x.id
+LEFT JOIN i ON i.id = x.id LEFT JOIN c ON c.id = x.id
+"""

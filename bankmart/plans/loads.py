@@ -128,7 +128,7 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: Table
     Returns the metrics row, or ``None`` when stopped after landing.
     """
     quality.validate_required_columns(batch, spec.required_columns, spec.name)
-    batch = coerce_columns(batch, spec.date_columns)
+    batch = coerce_columns(batch, spec.date_columns, spec.date_formats)
     loaded_before = wh.raw_exists(spec.name)
     apply_mark = spec.uses_mark if use_mark is None else use_mark
     previous_mark = None

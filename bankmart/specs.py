@@ -15,7 +15,8 @@ class TableSpec:
     ``merge_strategy`` is ``"replace"`` (raw becomes a full extract) or anything
     else, which upserts by ``primary_key``. Incremental loading needs both
     ``incremental`` and ``timestamp_column``; rows at or before the raw table's
-    high-water mark are then skipped.
+    high-water mark are then skipped. ``date_formats`` holds (column, form) pairs
+    of further text forms of date columns, such as ``dd/MM/yyyy HH:mm``.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     rowcount_warning_pct: float = 30.0
     required_columns: tuple[str, ...] = ()
     business_rules: tuple[str, ...] = field(default=())
+    date_formats: tuple[tuple[str, str], ...] = ()
 
     @property
     def uses_mark(self) -> bool:

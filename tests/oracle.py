@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("users", "loans", "investments", "card_transactions", "loan_extract",
-          "ingestion_metrics")
+          "ingestion_metrics", "tracked_loans", "tracked_loans_next")
 
 
 def duck(source_dir: str):
