@@ -5,13 +5,14 @@ import math
 import os
 import random
 import struct
+import textwrap
 from collections import Counter
 
 import pytest
 import tiktoken
 
 from bankmart.llm.byte_bpe import byte_table, decode_documents, encode_documents, read_vocabulary, text_pieces
-from bankmart.llm.license_scan import find_licenses
+from bankmart.llm.license_scan import find_licenses, full_text
 from bankmart.llm.maxscore import nearest_vectors
 from bankmart.llm.mixing import mix_sources, plan_mix
 from bankmart.llm.quality_neighbours import fit, score_documents
@@ -105,6 +106,18 @@ def test_license_lines(spark):
     assert len(rows) == 4
 
 
+def test_licenses_across_lines_and_inside_them(spark):
+    wrapped = "\n".join(textwrap.wrap("Copyright 2020 Jane Doe. " + full_text("BSD-3-Clause"), 50))
+    # Made-up notices.
+    texts = ["Title\n\n" + full_text("MIT"), wrapped, "Copyright 2020 Jane Doe. Released under the MIT License.",
+             "Released under the MIT License. " * 2, "word " * 40 + "Licensed under\nCC BY 4.0. " + "word " * 40,
+             full_text("BSD-2-Clause"), "Released under new terms."]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license, r.score) for r in rows) == [
+        (0, 3, "MIT", 1.0), (1, 1, "BSD-3-Clause", 1.0), (2, 1, "MIT", 1.0), (3, 1, "MIT", 1.0), (3, 1, "MIT", 1.0),
+        (4, 1, "CC-BY-4.0", 1.0), (5, 1, "BSD-2-Clause", 1.0)]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(8)
     rows = [(i, [rng.gauss(0, 0.2) for _ in range(12)]) for i in range(6000)]
