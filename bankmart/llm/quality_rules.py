@@ -17,11 +17,19 @@ BOILERPLATE = (
     "enable javascript", "javascript is disabled", "log in", "lorem ipsum", "privacy policy", "read more",
     "share this", "sign up", "subscribe to our", "terms of service", "terms of use",
 )
-FURNITURE = re.compile("|".join(map(re.escape, BOILERPLATE)))
+FURNITURE = re.compile(rf"\b(?:{'|'.join(map(re.escape, BOILERPLATE))})\b")
 #: Longest line, in characters, that counts as page furniture.
 SHORT_LINE = 200
+#: Sentence marks that need no space after them: Chinese and Japanese, Indic, Arabic, Armenian, Ethiopic,
+#: Khmer, Burmese, Tibetan, Mongolian, Santali and Manipuri ones.
+OTHER_MARKS = ("。！？｡．\u0964\u0965\u061B\u061F\u06D4\u0589\u1362\u1367\u1368\u17D4\u17D5\u104B\u0F0D\u0F0E"
+               "\u1803\u1809\u1C7E\u1C7F\uABEB")
 #: The end of a sentence: its mark, closing quotes and brackets, and space or the line's end.
-SENTENCE_END = re.compile(r"[.!?…:;][\"'”’»)\]]*(?=\s|\Z)|[。！？]")
+SENTENCE_END = re.compile(rf"[.!?…:;][\"'”’»)\]]*(?=\s|\Z)|[{OTHER_MARKS}][\"'”’»)\]」』]*")
+#: Thai and Lao, which are written without sentence marks.
+UNMARKED = re.compile("[\u0E00-\u0EFF]")
+#: Widths of wrapped text, in characters: narrower columns are lists, and longer lines aren't wrapped.
+NARROWEST, WIDEST = 20, 200
 SEPARATORS = re.compile(r"(?:^|\s)[|>»•·/]+(?=\s|\Z)")
 SYMBOLS = re.compile(r"[#*$%&|<>{}~^=_\\]")
 SYMBOL_BYTES = np.zeros(256, dtype=np.int64)
@@ -35,7 +43,8 @@ def failed_rule(line: str) -> str | None:
 
     ``navigation``: separators stand between the words; ``symbols``: more than a tenth of
     its characters; ``boilerplate``: a short line with a phrase of page furniture; ``capitals``:
-    five words or more without a small letter; ``punctuation``: no sentence ends in it.
+    five words or more without a small letter; ``punctuation``: no sentence ends in it, though
+    its script has marks for that.
     """
     words = line.count(" ") + 1
     if 4 * len(SEPARATORS.findall(line)) >= words:
@@ -46,11 +55,39 @@ def failed_rule(line: str) -> str | None:
         return "boilerplate"
     if words >= 5 and line.isupper():
         return "capitals"
-    if not SENTENCE_END.search(line):
+    if not SENTENCE_END.search(line) and 2 * len(UNMARKED.findall(line)) < len(line):
         return "punctuation"
     return None
 
 
+def _runs_on(lines: list[str], i: int) -> bool:
+    """Whether a sentence was wrapped after line ``i``: it doesn't end there, and the next word had no room."""
+    line, following = lines[i].rstrip(), lines[i + 1].rstrip()
+    width = max(len(line), len(following), len(lines[i - 1].rstrip()) if i else 0)
+    if not NARROWEST <= width <= WIDEST or len(line) + 1 + len(following.split(None, 1)[0]) <= width:
+        return False
+    return not any(end.end() == len(line) for end in SENTENCE_END.finditer(line))
+
+
+def failed_rules(lines: list[str]) -> list[str | None]:
+    """:func:`failed_rule` for each line of a text; None for lines without words.
+
+    Wrapped lines are judged together on punctuation: one sentence end is enough for all of them.
+    """
+    rules = [failed_rule(line) if ASCII_WORDS.search(line) else None for line in lines]
+    if "punctuation" not in rules:
+        return rules
+    text = [bool(line.strip()) and rule in (None, "punctuation") for line, rule in zip(lines, rules)]
+    first = 0
+    for i in range(len(lines)):
+        if i + 1 < len(lines) and text[i] and text[i + 1] and _runs_on(lines, i):
+            continue
+        if None in rules[first:i + 1]:
+            rules[first:i + 1] = [None if rule == "punctuation" else rule for rule in rules[first:i + 1]]
+        first = i + 1
+    return rules
+
+
 def _measures(data: np.ndarray, prints: Fingerprints) -> tuple[int, int, int, int]:
     """Words, characters in words, symbols, and words in repeated eight-word windows."""
     codes, starts, ends = word_codes(data, prints)
@@ -91,12 +128,13 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.5, least_words: int = 20,
         text = value.as_py()
         seen, stay = set(), []
         duplicates = lost = 0
-        for line in (text or "").split("\n"):
+        lines = (text or "").split("\n")
+        for line, rule in zip(lines, failed_rules(lines)):
             words = len(ASCII_WORDS.findall(line))
             if words and line in seen:
                 duplicates += 1
             seen.add(line)
-            if words and failed_rule(line):
+            if rule:
                 lost += words
             else:
                 stay.append(line)

@@ -84,6 +84,19 @@ def test_line_rules(spark):
     assert clean_lines(spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_wrapped_prose_and_other_scripts_stay(spark):
+    rng = random.Random(4)
+    prose = " ".join(" ".join("".join(rng.choices("etaoinshr", k=rng.randrange(2, 8))) for _ in range(25)) + "."
+                     for _ in range(9))
+    hindi = "\n".join(f"वाक्य {i} में विषय {i * 7} के बारे में {i + 50} नई बातें लिखी हैं।" for i in range(9))
+    thai = "\n".join(f"ประโยคที่ {i} บอกเรื่องใหม่ เกี่ยวกับหัวข้อที่ {i * 7}" for i in range(9))
+    texts = [textwrap.fill(prose, 40), textwrap.fill(prose, 72), hindi, thai, prose + "\nShe writes a blog in French."]
+    menu = "\nLatest news\nAbout us"
+    rows = clean_lines(spark.createDataFrame([(text + (menu if text != thai else ""),) for text in texts], "text string"))
+    assert [(r.text, r.kept) for r in rows.collect()] == [(text, True) for text in texts]
+    assert failed_rule("Log in to read on.") == "boilerplate"
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = random.Random(5)
     def text(good):
