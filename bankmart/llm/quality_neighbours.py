@@ -107,15 +107,14 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000, k: int =
         prints = Fingerprints()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([row.tobytes() for row in _counts(batch.column(1), prints).astype(np.uint16)],
-                                           pa.binary())], names=["label", "counts"])
+                [batch.column(0), pa.array([row.tobytes() for row in _counts(batch.column(1), prints)], pa.binary())], names=["label", "counts"])
 
     # The chosen rows are bounded in number, whatever the size of the table.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("label").cast("int"), "text").mapInArrow(describe, "label int, counts binary").collect())
     if not rows:
         raise ValueError("no labelled document to learn from")
-    counts = np.array([np.frombuffer(row["counts"], np.uint16) for row in rows], dtype=np.float32)
+    counts = np.array([np.frombuffer(row["counts"], np.float32) for row in rows])
     return Neighbours(counts, np.array([row["label"] for row in rows]), np.log(held[-1] / held[:-1]) + 0.1, k)
 
 

@@ -8,6 +8,7 @@ import struct
 import textwrap
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -15,8 +16,9 @@ from bankmart.llm.byte_bpe import byte_table, decode_documents, encode_documents
 from bankmart.llm.license_scan import find_licenses, full_text
 from bankmart.llm.maxscore import nearest_vectors
 from bankmart.llm.mixing import mix_sources, plan_mix
-from bankmart.llm.quality_neighbours import fit, score_documents
+from bankmart.llm.quality_neighbours import fit, score_documents, term_counts
 from bankmart.llm.quality_rules import clean_lines, failed_rule
+from bankmart.llm.sequences import Fingerprints
 from bankmart.llm.sharding import assign_shards
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,6 +112,16 @@ def test_classifier_on_held_out_documents(spark):
     assert sum((rows[i] >= 0.5) == (i % 3 > 0) for i in range(300, 600)) >= 295
 
 
+def test_long_labelled_texts_keep_their_counts(spark):
+    texts = ["a" * 70_000 + "1, B. " * 300, "### x " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit(docs, docs.selectExpr("doc_id", "INT(doc_id = 0) AS label"))
+    counts = term_counts(np.frombuffer(texts[0].encode(), np.uint8), Fingerprints())
+    vector = model.weigh(counts[None]) @ model.latent
+    known = model.known[:, model.labels == 1][:, 0]
+    assert counts.max() > 65_536 and abs(vector[0] @ known / np.linalg.norm(vector) - 1) < 1e-5
+
+
 def test_license_lines(spark):
     text = "Words.\n\n released under the MIT license \n...\nReleased under\nLicensed under CC BY-NC 4.0."
     rows = find_licenses(spark.createDataFrame([(1, text), (2, None), (3, ""), (None, text)],
