@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.byte_bpe import decode_documents, encode_documents
+from bankmart.llm.decontamination import find_benchmark_text
 from bankmart.llm.license_scan import find_licenses
 from bankmart.llm.maxscore import nearest_vectors
 from bankmart.llm.minhash_dedup import near_duplicate_groups
@@ -98,3 +99,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document."""
     plan = plan_mix(_documents(spark, folder).select("doc_id", "text", "source"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = find_benchmark_text(_documents(spark, folder).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
