@@ -7,7 +7,7 @@ Examples::
     python -m bankmart report --warehouse /tmp/wh --out /tmp/report
 
 ``--source`` is a folder of ``<table>.parquet`` operational tables; ``--warehouse``
-the layered warehouse root (landing, raw snapshots, meta, marts).
+the layered warehouse root, whose tables the catalog knows as ``<name>_raw.loans`` and so on.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ def main(argv=None) -> int:
                                          "report"])
     parser.add_argument("--source", help="folder of <table>.parquet operational tables")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
+    parser.add_argument("--name", default="bank", help="prefix of the warehouse's databases in the catalog")
     parser.add_argument("--master", default=None, help="Spark master (default: spark-submit's)")
     parser.add_argument("--out", help="output folder of the report")
     parser.add_argument("--top", type=int, default=5, help="customers in the report")
@@ -38,7 +39,7 @@ def main(argv=None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
 
     spark = build_session(args.master, "bankmart")
-    wh = Warehouse(spark, args.warehouse)
+    wh = Warehouse(spark, args.warehouse, args.name)
     source = ParquetSource(args.source) if args.source else None
     if args.step == "ingest":
         loads.ingest(spark, source, wh).show(truncate=False)

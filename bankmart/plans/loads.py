@@ -2,11 +2,10 @@
 the quality suite and the full refresh.
 
 Per table, the ingest runs one lazy plan - read, validate, coerce, filter by the
-raw table's high-water mark - that ends in the landing write. Only the mark, the
-landed row count, NULL counts and the batch's newest mark (one narrow aggregation
-over the landed batch) reach the driver. Raw is then created, replaced, appended to
-or upserted from landing as a new version (see :mod:`bankmart.sources.warehouse`),
-so the source is read once and a failed load never damages the current raw table.
+raw table's high-water mark - that ends in the landing write. That write also counts
+the rows, NULL times and newest mark. Raw is then created, replaced or upserted from
+landing (see :mod:`bankmart.sources.warehouse`); an upsert rewrites only the key ranges
+that the batch touches.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankmart.functions.timestamps import coerce_columns
 from bankmart.operators import loading, marts, quality, staging
@@ -35,77 +36,107 @@ class LoadError(RuntimeError):
     """A table failed to load; earlier tables of the run stay loaded."""
 
 
-def _land(wh: Warehouse, batch: DataFrame, spec: TableSpec,
-          target: DataFrame | None = None) -> dict:
-    """Write the batch to landing and describe it in one narrow pass.
+@dataclass(frozen=True)
+class Landed:
+    """A batch in landing, and what the write that put it there counted."""
 
-    Returns ``rows``, ``newest`` (greatest mark) and, when ``target`` is given,
-    ``held``: how many landed rows carry a key the target already holds (the
-    landed keys are the small side of a semi-join, so the target's key column is
-    scanned once and never shuffled). A warning names every coerced column that
-    holds NULL timestamps.
+    spec: TableSpec
+    rows: int
+    newest: _dt.datetime | None
+    lowest_key: int | None
+    highest_key: int | None
+    #: The mark that every landed row is newer than; unknown without the strict filter.
+    mark: _dt.datetime | None
+    filtered: bool
+    started: float
+    extraction_time: float
+
+
+def _observed(batch: DataFrame, spec: TableSpec) -> list[Column]:
+    """Counts taken while the batch is written: rows, NULL times, newest mark, lowest and highest key."""
+    fields = {f.name: f.dataType for f in batch.schema}
+    counts = [F.count(F.lit(1)).alias("rows")]
+    counts += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.date_columns if c in fields]
+    if spec.timestamp_column in fields:
+        counts.append(F.max(spec.timestamp_column).alias("newest"))
+    if isinstance(fields.get(spec.primary_key), T.IntegralType):
+        counts += [F.min(spec.primary_key).alias("lowest_key"), F.max(spec.primary_key).alias("highest_key")]
+    return counts
+
+
+def _range_size(landed: Landed, range_rows: int) -> int:
+    """Numbers per key range, so that a range holds about ``range_rows`` rows; for other keys, ranges."""
+    if landed.lowest_key is None:
+        return max(1, landed.rows // range_rows)
+    return max(1, (landed.highest_key - landed.lowest_key + 1) * range_rows // max(landed.rows, 1))
+
+
+def land_batch(wh: Warehouse, batch: DataFrame, spec: TableSpec, started: float,
+               use_mark: bool | None = None) -> Landed:
+    """Validate, coerce and filter one batch of ``spec.name`` and write it to landing.
+
+    The source is read once: the counts come from the write itself. A warning names every coerced
+    column that holds NULL timestamps.
     """
-    wh.write_landing(batch, spec.name)
-    landed = wh.read_landing(spec.name)
-    date_cols = [c for c in spec.date_columns if c in landed.columns]
-    stats = [F.count(F.lit(1)).alias("rows")]
-    stats += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in date_cols]
-    mark_col = spec.timestamp_column if spec.timestamp_column in landed.columns else None
-    stats.append((F.max(mark_col) if mark_col else F.lit(None)).alias("newest"))
-    key = spec.primary_key
-    if target is not None and key and key in landed.columns:
-        keys = landed.select(key).where(F.col(key).isNotNull()).distinct()
-        held = (target.select(key).join(keys, key, "left_semi").distinct()
-                .withColumn("_held", F.lit(True)))
-        landed = landed.join(held, key, "left")
-        stats.append(F.count_if(F.col("_held").isNotNull()).alias("held"))
-    values = landed.agg(*stats).first().asDict()
-    for c in date_cols:
-        if values.get(f"null_{c}", 0):
-            log.warning("table %s: column %s holds %s NULL timestamps", spec.name, c,
-                        values[f"null_{c}"])
-    values["rows"] = int(values["rows"])
-    return values
-
-
-def _newest(*values):
-    present = [v for v in values if v is not None]
-    return max(present) if present else None
-
-
-def _apply(wh: Warehouse, spec: TableSpec, batch_id: int | None, load: tuple,
-           landed: dict, previous_mark: tuple | None) -> tuple:
-    """Create, replace or upsert raw from landing as a new snapshot; commits the
-    snapshot together with the load's metrics row, which it returns.
-
-    The new high-water mark is the batch's newest mark on a first load or replace.
-    After a merge that passed the strict mark filter every landed row is newer
-    than the old mark, so the new mark is the greater of the two; a merge without
-    the filter may replace the newest row, so its mark is left to be computed.
+    quality.validate_required_columns(batch, spec.required_columns, spec.name)
+    wh.finish("raw", spec.name)
+    batch = coerce_columns(batch, spec.date_columns, spec.date_formats)
+    apply_mark = spec.uses_mark if use_mark is None else use_mark
+    filtered, mark = False, None
+    if (apply_mark and not spec.replaces and wh.raw_exists(spec.name)
+            and spec.timestamp_column in batch.columns):
+        filtered, mark = not spec.look_back, _mark(wh, spec)
+        batch = loading.incremental_filter(batch, spec.timestamp_column, mark and mark - spec.look_back)
+    seen = Observation()
+    wh.replace("landing", spec.name, batch.observe(seen, *_observed(batch, spec)))
+    counts = seen.get
+    for column in spec.date_columns:
+        if nulls := counts.get(f"null_{column}"):
+            log.warning("table %s: column %s holds %s NULL timestamps", spec.name, column, nulls)
+    return Landed(spec, counts.get("rows") or 0, counts.get("newest"), counts.get("lowest_key"),
+                  counts.get("highest_key"), mark, filtered, started, time.monotonic() - started)
+
+
+def apply_landed(wh: Warehouse, landed: Landed, extract: int | None = None) -> tuple:
+    """Create, replace or upsert raw from landing and log the load; returns its metrics row.
+
+    The new high-water mark is the batch's newest time on a first load or replace, and the later one
+    of that and the old mark if the strict filter was applied. Otherwise the newest row may have been
+    updated, so the mark is left to be computed. ``extract`` is recorded as the last one applied.
     """
-    landing = wh.read_landing(spec.name)
-    column = spec.timestamp_column
-    newest = landed["newest"]
-    if not wh.raw_exists(spec.name) or spec.replaces:
-        return wh.commit_raw(spec.name, landing, batch_id, column, newest, load)
-    if not spec.primary_key:
-        raise LoadError(f"table {spec.name}: merge needs a primary key")
-    mark_column, mark = (None, None) if previous_mark is None else (
-        column, _newest(previous_mark[0], newest))
-    target = wh.read_raw(spec.name)
-    key = spec.primary_key
-    if wh.can_append(spec.name) and landed.get("held") == 0:
-        inserts = loading.conform(landing, target, spec.name)
-        return wh.commit_raw(spec.name, inserts, batch_id, mark_column, mark, load, append=True)
-    merged = loading.upsert(target, landing, key, spec.name)
-    return wh.commit_raw(spec.name, merged, batch_id, mark_column, mark, load)
+    spec = landed.spec
+    old = wh.stored("raw", spec.name)
+    batch = wh.read_landing(spec.name)
+    known = [m for m in (landed.mark, landed.newest) if m is not None]
+    state = {"mark_column": spec.timestamp_column, "mark": max(known).isoformat() if known else None,
+             "last_extract": old.last_extract if old and extract is None else extract}
+
+    def metrics():
+        now = _dt.datetime.now(_dt.timezone.utc)
+        return (spec.name, landed.rows, landed.extraction_time, time.monotonic() - landed.started, now.isoformat())
+
+    if old is None or spec.replaces:
+        key = spec.primary_key if spec.primary_key in batch.columns else None
+        size = _range_size(landed, wh.range_rows) if key else None
+        wh.replace("raw", spec.name, batch, key=key, range_size=size, unlogged=(row := metrics()), **state)
+    elif not old.key or old.key != spec.primary_key:
+        raise LoadError(f"table {spec.name}: merge needs the primary key that raw was loaded with")
+    elif not landed.rows:
+        wh.note(spec.name, unlogged=(row := metrics()), last_extract=state["last_extract"])
+    else:
+        if not landed.filtered:
+            state["mark_column"] = state["mark"] = None
+        batch = loading.conform(batch, wh.read_raw(spec.name), spec.name)
+        merged = loading.upsert(wh.read_ranges(spec.name, batch), batch, spec.primary_key, spec.name)
+        wh.overwrite_ranges(spec.name, merged, unlogged=(row := metrics()), **state)
+    return (*row[:-1], _dt.datetime.fromisoformat(row[-1]))
 
 
 def _mark(wh: Warehouse, spec: TableSpec):
-    """The raw table's high-water mark: recorded at commit, else computed."""
-    known, mark = wh.raw_mark(spec.name, spec.timestamp_column)
-    if known:
-        return mark
+    """The raw table's high-water mark: recorded by the last load, else computed."""
+    stored = wh.stored("raw", spec.name)
+    if stored.mark_column == spec.timestamp_column:
+        return _dt.datetime.fromisoformat(stored.mark) if stored.mark else None
     return loading.high_water_mark(wh.read_raw(spec.name), spec.timestamp_column)
 
 
@@ -120,35 +151,10 @@ def _check_rowcount(wh: Warehouse, spec: TableSpec, stamp: _dt.datetime) -> Data
     return alerts
 
 
-def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, spec: TableSpec,
-               started: float, batch_id: int | None = None, use_mark: bool | None = None,
-               stop_after_landing: bool = False, check_rowcount: bool = True) -> tuple | None:
-    """Validate, coerce, filter, land and apply one batch of ``spec.name``.
-
-    Returns the metrics row, or ``None`` when stopped after landing.
-    """
-    quality.validate_required_columns(batch, spec.required_columns, spec.name)
-    batch = coerce_columns(batch, spec.date_columns, spec.date_formats)
-    loaded_before = wh.raw_exists(spec.name)
-    apply_mark = spec.uses_mark if use_mark is None else use_mark
-    previous_mark = None
-    if (apply_mark and not spec.replaces and wh.raw_exists(spec.name)
-            and spec.timestamp_column in batch.columns):
-        mark = _mark(wh, spec)
-        previous_mark = (mark,)
-        batch = loading.incremental_filter(batch, spec.timestamp_column, mark)
-    probe = (wh.read_raw(spec.name) if wh.raw_exists(spec.name) and not spec.replaces
-             and wh.can_append(spec.name) else None)
-    landed = _land(wh, batch, spec, probe)
-    extracted = time.monotonic() - started
-    if stop_after_landing:
-        return None
-    row = _apply(wh, spec, batch_id, (landed["rows"], extracted, started), landed,
-                 previous_mark)
-    if check_rowcount and loaded_before:
-        # A table's first load has no previous run to compare with.
-        _check_rowcount(wh, spec, row[4])
-    return row
+def load_batch(wh: Warehouse, batch: DataFrame, spec: TableSpec, started: float,
+               extract: int | None = None, use_mark: bool | None = None) -> tuple:
+    """Land one batch and apply it to raw; returns the load's metrics row."""
+    return apply_landed(wh, land_batch(wh, batch, spec, started, use_mark), extract)
 
 
 def ingest(spark: SparkSession, source, wh: Warehouse, specs=DEFAULT_SPECS) -> DataFrame:
@@ -163,7 +169,10 @@ def ingest(spark: SparkSession, source, wh: Warehouse, specs=DEFAULT_SPECS) -> D
     for spec in specs:
         started = time.monotonic()
         try:
-            rows.append(load_batch(spark, wh, source.read(spark, spec.name), spec, started))
+            loaded_before = wh.raw_exists(spec.name)
+            rows.append(load_batch(wh, source.read(spark, spec.name), spec, started))
+            if loaded_before:  # a first load has no earlier run to compare with
+                _check_rowcount(wh, spec, rows[-1][-1])
         except Exception as exc:
             raise LoadError(f"table {spec.name}: load failed: {exc}") from exc
     return literal_rows(spark, rows, METRICS_SCHEMA)
@@ -174,65 +183,83 @@ def extract_sequence(extracts: DataFrame) -> list[int]:
     return [r[0] for r in extracts.select("extract_seq").distinct().orderBy("extract_seq").collect()]
 
 
+def last_extract(wh: Warehouse) -> int | None:
+    """The number of the last extract applied to raw loans."""
+    stored = wh.stored("raw", "loans")
+    return stored.last_extract if stored else None
+
+
+def apply_extract(wh: Warehouse, batch: DataFrame, seq: int, use_mark: bool = True) -> None:
+    """Apply one numbered extract to raw loans."""
+    try:
+        load_batch(wh, batch, EXTRACT_SPEC, time.monotonic(), seq, use_mark)
+    except loading.DuplicateKeyError:
+        raise
+    except Exception as exc:
+        raise LoadError(f"table loans: extract {seq} failed: {exc}") from exc
+
+
 def apply_extracts(spark: SparkSession, wh: Warehouse, extracts: DataFrame,
                    use_mark: bool = True, until_seq: int | None = None,
                    land_next: bool = False) -> None:
     """Apply numbered extracts to raw loans, one load per extract, in ascending order.
 
-    Each applied extract commits a raw snapshot tagged with its number, so a
-    restarted call skips everything already applied and resumes with the next
-    one. ``until_seq`` stops after that extract; with ``land_next`` the following
-    extract is landed but not applied (as when a run is interrupted mid-way).
+    Raw remembers the last extract applied to it, so a restarted call goes on with the next one.
+    ``until_seq`` stops after that extract; with ``land_next`` the following extract is landed but
+    not applied (as when a run is interrupted mid-way).
     """
-    state = wh.current("loans")
-    done = state[2] if state else None
-    for seq in extract_sequence(extracts):
-        if done is not None and seq <= done:
-            continue
+    wh.finish("raw", "loans")
+    done = last_extract(wh)
+    left = extracts if done is None else extracts.where(F.col("extract_seq") > done)
+    for seq in extract_sequence(left):
+        batch = extracts.where(F.col("extract_seq") == seq)
         if until_seq is not None and seq > until_seq:
             if land_next:
-                batch = extracts.where(F.col("extract_seq") == seq)
-                load_batch(spark, wh, batch, EXTRACT_SPEC, time.monotonic(), seq, use_mark,
-                           stop_after_landing=True)
+                land_batch(wh, batch, EXTRACT_SPEC, time.monotonic(), use_mark)
             return
-        batch = extracts.where(F.col("extract_seq") == seq)
-        try:
-            load_batch(spark, wh, batch, EXTRACT_SPEC, time.monotonic(), seq, use_mark,
-                       check_rowcount=False)
-        except loading.DuplicateKeyError:
-            raise
-        except Exception as exc:
-            raise LoadError(f"table loans: extract {seq} failed: {exc}") from exc
+        apply_extract(wh, batch, seq, use_mark)
+
+
+def loans_with_extract(wh: Warehouse, extract: DataFrame) -> DataFrame:
+    """Raw loans as they would be after one more extract; nothing is stored."""
+    loans = wh.read_raw("loans")
+    batch = coerce_columns(extract, EXTRACT_SPEC.date_columns)
+    batch = loading.incremental_filter(batch, EXTRACT_SPEC.timestamp_column, _mark(wh, EXTRACT_SPEC))
+    return loading.upsert(loans, loading.conform(batch, loans, "loans"), "id", "loans")
+
+
+def create_staging_views(wh: Warehouse) -> dict[str, DataFrame]:
+    """The four staging views over raw, stored in the catalog under their names."""
+    for model, (table, mapping) in staging.STAGING_MODELS.items():
+        columns = ", ".join(f"`{source}` AS `{name}`" for source, name in mapping.items())
+        wh.create_view(model, f"SELECT {columns} FROM {{warehouse}}_raw.{table}")
+    return {model: wh.read("staging", model) for model in staging.STAGING_MODELS}
 
 
 def build_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Register the four staging views over raw and rebuild the three marts.
+    """Create the four staging views over raw and rebuild the three marts from them.
 
     Returns ``(name, kind, row_count)`` for every view and mart.
     """
-    views = {}
-    for model, (table, mapping) in staging.STAGING_MODELS.items():
-        view = staging.rename(wh.read_raw(table), mapping)
-        view.createOrReplaceTempView(model)
-        views[model] = spark.table(model)
+    for table, _ in staging.STAGING_MODELS.values():
+        wh.finish("raw", table)
+    views = create_staging_views(wh)
     wh.write_mart(marts.dim_clientes(views["stg_users"]), "dim_clientes")
     wh.write_mart(marts.fact_credito(views["stg_loans"], views["stg_users"]), "fact_credito")
     wh.write_mart(marts.kpi_performance_geral(views["stg_users"], views["stg_investments"],
                                               views["stg_loans"], views["stg_cards"]),
                   "kpi_performance_geral")
-    counts = [views[m].agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(m).alias("name"), F.lit("view").alias("kind"), "row_count")
-              for m in views]
-    counts += [wh.read_mart(m).agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(m).alias("name"), F.lit("table").alias("kind"), "row_count")
-               for m in ("dim_clientes", "fact_credito", "kpi_performance_geral")]
-    return reduce(DataFrame.unionByName, counts)
+    built = {name: ("view", view) for name, view in views.items()}
+    built |= {name: ("table", wh.read_mart(name)) for name in ("dim_clientes", "fact_credito", "kpi_performance_geral")}
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"),
+                                                            "row_count") for name, (kind, df) in built.items()])
 
 
 def quality_suite(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The nine declared tests over the staged raw users and loans."""
-    return quality.run_suite(staging.stg_users(wh.read_raw("users")),
-                             staging.stg_loans(wh.read_raw("loans")))
+    views = create_staging_views(wh)
+    return quality.run_suite(views["stg_users"], views["stg_loans"])
 
 
 def refresh(spark: SparkSession, source, wh: Warehouse, specs=DEFAULT_SPECS) -> DataFrame:

@@ -16,13 +16,16 @@ from bankmart.sources.warehouse import Warehouse
 def pseudonym(value: Column, secret: str) -> Column:
     """HMAC-SHA-256 of a value's text as lowercase hex; NULL stays NULL.
 
-    The same secret gives the same pseudonym; without it, trying all values finds nothing.
+    The same secret gives the same pseudonym; without it, trying all values finds nothing. The key is
+    read from a one-row table, since a literal would show in query plans and event logs.
     """
     key = secret.encode()
     if len(key) > 64:
         raise ValueError("the secret may have 64 bytes at most")
     key = key.ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    pads = [bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
+    keys = SparkSession.active().createDataFrame([pads], "inner binary, outer binary")
+    inner, outer = (keys.select(name).scalar() for name in keys.columns)
     text = F.encode(value.cast("string"), "utf-8")
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256)
 

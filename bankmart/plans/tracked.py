@@ -15,17 +15,18 @@ from bankmart.functions.rules import net_balance
 from bankmart.operators import marts, staging
 from bankmart.operators.integrity import row_differences
 from bankmart.plans.common import read, staged
-from bankmart.plans.loads import load_batch
+from bankmart.plans.loads import apply_landed, land_batch, load_batch, refresh
 from bankmart.session import materialize, new_work_folder
+from bankmart.sources.tables import ParquetSource
 from bankmart.sources.warehouse import Warehouse
-from bankmart.specs import LOANS_COLUMNS, TableSpec
+from bankmart.specs import DEFAULT_SPECS, LOANS_COLUMNS, TableSpec
 
 TRACKED_LOANS = TableSpec("loans", "id", ("created_at", "updated_at"), True, "updated_at",
                           required_columns=(*LOANS_COLUMNS, "updated_at"))
 
 
 def _load(spark: SparkSession, wh: Warehouse, source_dir: str, table: str) -> None:
-    load_batch(spark, wh, read(spark, source_dir, table), TRACKED_LOANS, time.monotonic())
+    load_batch(wh, read(spark, source_dir, table), TRACKED_LOANS, time.monotonic())
 
 
 def loan_updates_by_updated_at(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,27 +55,38 @@ def incremental_kpi_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, new_work_folder(spark, "kpi-refresh"))
     _load(spark, wh, source_dir, "tracked_loans")
-    before = wh.read_raw("loans")
     models = staged(spark, source_dir)
     wh.write_mart(marts.kpi_performance_geral(models["stg_users"], models["stg_investments"],
-                                              staging.stg_loans(before), models["stg_cards"]),
+                                              staging.stg_loans(wh.read_raw("loans")), models["stg_cards"]),
                   "kpi_performance_geral")
 
-    # The next load is a run of its own: a new handle leaves the raw version before it in place.
-    evening = Warehouse(spark, wh.root)
-    _load(spark, evening, source_dir, "tracked_loans_next")
-    landed = evening.read_landing("loans")
-    replaced = before.join(landed.select("id"), "id", "left_semi")
+    landing = land_batch(wh, read(spark, source_dir, "tracked_loans_next"), TRACKED_LOANS, time.monotonic())
+    landed = wh.read_landing("loans")
+    replaced = materialize(wh.read_raw("loans").join(landed.select("id"), "id", "left_semi"), "replaced-loans")
+    apply_landed(wh, landing)
     refreshed = materialize(
         marts.apply_debt_changes(wh.read_mart("kpi_performance_geral"),
                                  staging.stg_loans(replaced), staging.stg_loans(landed)), "kpi-refreshed")
-    evening.write_mart(refreshed.drop("debt_before"), "kpi_performance_geral")
+    wh.write_mart(refreshed.drop("debt_before"), "kpi_performance_geral")
     after = F.col("total_divida_ativa")
     return refreshed.where(F.col("debt_before") != after).select(
         "user_id", "debt_before", after.alias("debt_after"),
         net_balance(F.col("total_investido"), after).alias("saldo_liquido"))
 
 
+def next_day_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The credit mart after the daily chain of two evenings, the second one loading only what changed.
+
+    Each evening, and the reader of the mart, opens the warehouse anew and finds its tables by name.
+    """
+    folder = new_work_folder(spark, "next-day")
+    specs = [TRACKED_LOANS if spec.name == "loans" else spec for spec in DEFAULT_SPECS]
+    for evening, loans in (("first", "tracked_loans"), ("second", "tracked_loans_next")):
+        wh = Warehouse(spark, folder, f"{evening}_{folder[-12:]}")
+        refresh(spark, ParquetSource(source_dir, {"loans": loans}), wh, specs)
+    return Warehouse(spark, folder).read_mart("fact_credito")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 LOAN_UPDATES_BY_UPDATED_AT_SQL = """
@@ -114,3 +126,10 @@ FROM users u LEFT JOIN old_debt o ON o.user_id = u.id LEFT JOIN new_debt n ON n.
 LEFT JOIN invested i ON i.user_id = u.id
 WHERE COALESCE(o.debt, 0) <> COALESCE(n.debt, 0)
 """
+
+NEXT_DAY_REFRESH_SQL = f"""
+SELECT l.id AS loan_id, l.user_id, u.name AS nome_completo, l.amount AS valor_emprestimo,
+       l.interest_rate AS taxa_juros, l.status, COALESCE(l.status = 'defaulted', FALSE) AS is_inadimplente,
+       l.created_at AS data_solicitacao
+FROM ({LOAN_UPDATES_BY_UPDATED_AT_SQL}) l LEFT JOIN users u ON l.user_id = u.id
+"""

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """Source tables stored as ``<root>/<name>.parquet`` (a file or folder each)."""
+    """Source tables stored as ``<root>/<name>.parquet`` (a file or folder each).
+
+    ``names`` gives the stored names of tables that the source calls differently.
+    """
 
     root: str
+    names: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        return f"{self.root.rstrip('/')}/{self.names.get(name, name)}.parquet"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
@@ -23,7 +27,7 @@ class ParquetSource:
     def stream_path(self, name: str) -> str:
         """A glob naming the table, which the file stream source accepts whether the
         table is a single file or a folder of part files."""
-        return f"{self.root.rstrip('/')}/{name}.[p]arquet"
+        return f"{self.root.rstrip('/')}/{self.names.get(name, name)}.[p]arquet"
 
     def read_stream(self, spark: SparkSession, name: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:

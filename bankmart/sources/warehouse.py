@@ -1,37 +1,30 @@
-"""The layered warehouse the load jobs write: landing, raw, meta and marts.
-
-Every layer is Parquet under one root folder (on shared storage in a cluster):
-
-* ``landing/<table>`` - the latest batch of a table, overwritten by each load.
-* ``raw/<table>/v=<n>`` - immutable folders of the accumulated raw table. Version
-  ``n`` of a table is a list of such folders: a replace or an upsert that changes
-  existing keys writes one folder holding the whole table, while a batch of pure
-  inserts writes only its own rows and is added to the previous list (up to
-  ``MAX_CHAIN`` folders, then the table is compacted into one). A version becomes
-  current only when its commit row is appended, so a failed or interrupted load
-  never damages the current table and a restarted load sees exactly the
-  committed state.
-* ``meta/commits`` - append-only log ``(table, version, paths, batch, committed_at,
-  mark_column, mark, rows_extracted, extraction_time_sec, load_time_sec)``; the
-  current snapshot of a table is its highest committed version. ``batch`` lets a
-  sequenced load (for example numbered extracts) resume after its last applied
-  batch; ``mark`` is the snapshot's high-water mark. A load's commit row also
-  carries its metrics, so the load-metrics log (one row per table per run, see
-  :meth:`Warehouse.read_metrics`) is written in the same atomic append as the
-  commit: a load is either committed with its metrics or not at all.
-* ``mart/<name>`` - marts, rebuilt in full on each run.
+"""The layered warehouse of the load jobs: Parquet tables that the catalog knows by name.
+
+Each layer is a database of the session's catalog: ``landing`` (the latest batch of every table),
+``raw`` (all rows loaded so far), ``staging`` (views with analytical column names), ``marts`` and
+``meta`` (the load-metrics log). All files lie under one root folder on shared storage. A small file
+for every table there says where its rows are and what the next load must know, so a later session
+finds all tables by name, with or without a lasting metastore.
+
+A table is replaced by writing its new rows beside the present ones and then changing that small
+file; two folders take turns. Raw tables are partitioned by ranges of their key: an upsert writes
+the changed ranges aside, notes that, and then puts them in place. A load that stops before the
+note changes nothing, and one that stops later is finished by the next.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
+import json
+import zlib
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankmart.sources.files import file_names, read_text, write_text
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("table", T.StringType(), False),
     T.StructField("rows_extracted", T.LongType(), True),
@@ -40,22 +33,8 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType(), True),
 ])
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType(), False),
-    T.StructField("version", T.LongType(), False),
-    T.StructField("paths", T.ArrayType(T.StringType(), False), False),
-    T.StructField("batch", T.LongType(), True),
-    T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("mark_column", T.StringType(), True),
-    T.StructField("mark", T.TimestampNTZType(), True),
-    T.StructField("rows_extracted", T.LongType(), True),
-    T.StructField("extraction_time_sec", T.DoubleType(), True),
-    T.StructField("load_time_sec", T.DoubleType(), True),
-])
-
-
-#: Folders a raw version may span before the next load compacts it into one.
-MAX_CHAIN = 32
+LAYERS = ("landing", "raw", "staging", "marts", "meta")
+KEY_RANGE = "key_range"
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
@@ -68,160 +47,187 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
     return out
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the Hadoop file system (works for HDFS, S3, local)."""
-    try:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
-    except Exception:
-        # Without JVM access (a remote session) superseded snapshots are kept.
-        pass
-
-
-class Warehouse:
-    """Access to one warehouse root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._current: dict[str, tuple[int, tuple, int | None]] = {}
-        self._marks: dict[str, tuple[str | None, object]] = {}
-        self._made_this_run: set[str] = set()
-
-    # ----------------------------------------------------------------- paths
-    def landing_path(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
+@dataclass(frozen=True)
+class Stored:
+    """Where a table's rows are and what its next load must know; for a view, its query."""
 
-    def raw_version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/raw/{table}/v={version:08d}"
+    folder: str = "a"
+    columns: tuple = ()
+    key: str | None = None
+    range_size: int | None = None
+    mark_column: str | None = None
+    mark: str | None = None
+    last_extract: int | None = None
+    #: Changed ranges are written aside but not all in place yet.
+    changes: bool = False
+    #: A metrics row that may not be in the log yet.
+    unlogged: tuple | None = None
+    query: str | None = None
 
-    def mart_path(self, name: str) -> str:
-        return f"{self.root}/mart/{name}"
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/meta/commits"
-
-    # --------------------------------------------------------------- landing
-    def write_landing(self, df: DataFrame, table: str) -> None:
-        """Replace the landing table with ``df`` (runs even for an empty batch)."""
-        df.write.mode("overwrite").parquet(self.landing_path(table))
+class Warehouse:
+    """Access to one warehouse root folder.
+
+    ``name`` is the prefix of its databases (``<name>_raw`` and so on); without one it is derived
+    from the folder. Raw key ranges are sized to hold about ``range_rows`` rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, range_rows: int = 2_000_000):
+        self.spark, self.root, self.range_rows = spark, root.rstrip("/"), range_rows
+        self.name = name or f"warehouse_{zlib.crc32(self.root.encode()):08x}"
+        for layer in LAYERS:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION '{self._quoted(layer)}'")
+        known = [f.removesuffix(".json").split(".", 1) for f in file_names(spark, f"{self.root}/catalog")
+                 if f.endswith(".json")]
+        # Views come last, after the tables that they read.
+        for layer, table in sorted(known, key=lambda entry: entry[0] == "staging"):
+            if not spark.catalog.tableExists(self.full_name(layer, table)):
+                self._register(layer, table, self.stored(layer, table))
+
+    def _quoted(self, path: str) -> str:
+        return f"{self.root}/{path}".replace("\\", "\\\\").replace("'", "\\'")
+
+    # --------------------------------------------------------------- catalog
+    def full_name(self, layer: str, table: str) -> str:
+        """The name by which any session reads the table, as in ``spark.table(...)``."""
+        return f"{self.name}_{layer}.{table}"
+
+    def stored(self, layer: str, table: str) -> Stored | None:
+        text = read_text(self.spark, f"{self.root}/catalog/{layer}.{table}.json")
+        return Stored(**json.loads(text)) if text else None
+
+    def _register(self, layer: str, table: str, stored: Stored) -> None:
+        name = self.full_name(layer, table)
+        if stored.query:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {stored.query.replace('{warehouse}', self.name)}")
+            return
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns)
+        ranges = f"PARTITIONED BY ({KEY_RANGE})" if stored.key else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {ranges} "
+                       f"LOCATION '{self._quoted(f'{layer}/{table}/{stored.folder}')}'")
+        if stored.key:
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
+    def _point(self, layer: str, table: str, stored: Stored) -> None:
+        write_text(self.spark, f"{self.root}/catalog/{layer}.{table}.json", json.dumps(asdict(stored)))
+
+    def exists(self, layer: str, table: str) -> bool:
+        return self.stored(layer, table) is not None
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """A stored table or view, read by name."""
+        if not self.exists(layer, table):
+            raise LookupError(f"{layer} table {table!r} does not exist in {self.root}")
+        return self.spark.table(self.full_name(layer, table)).drop(KEY_RANGE)
+
+    def create_view(self, table: str, query: str) -> None:
+        """A staging view that lasts; ``{warehouse}`` in the query stands for the databases' prefix."""
+        stored = Stored(query=query)
+        self._register("staging", table, stored)
+        self._point("staging", table, stored)
+
+    # ---------------------------------------------------------------- writes
+    def replace(self, layer: str, table: str, df: DataFrame, **state) -> None:
+        """Make ``df`` the whole content of a table.
+
+        ``state`` holds further fields of ``Stored``. With ``key`` and ``range_size`` the rows are
+        partitioned by key range.
+        """
+        old = self.stored(layer, table)
+        stored = Stored(folder="b" if old and old.folder == "a" else "a", **state)
+        if stored.key:
+            df = df.withColumn(KEY_RANGE, self.key_range(df, stored)).hint("rebalance", KEY_RANGE)
+        stored = replace(stored, columns=[(f.name, f.dataType.simpleString()) for f in df.schema])
+        self._write(df, f"{layer}/{table}/{stored.folder}", stored.key, "static")
+        self._point(layer, table, stored)
+        self._register(layer, table, stored)
+        self.finish(layer, table, again=False)
+
+    def _write(self, df: DataFrame, path: str, ranged: object, mode: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        (writer.partitionBy(KEY_RANGE) if ranged else writer).parquet(f"{self.root}/{path}")
+
+    @staticmethod
+    def key_range(df: DataFrame, stored: Stored) -> Column:
+        """The range of each row's key: ``range_size`` numbers, or one of so many hash values."""
+        if isinstance(df.schema[stored.key].dataType, T.IntegralType):
+            return F.expr(f"`{stored.key}` DIV {stored.range_size}L")
+        return F.pmod(F.xxhash64(stored.key), F.lit(stored.range_size))
+
+    def read_ranges(self, table: str, batch: DataFrame) -> DataFrame:
+        """Rows of a raw table in the key ranges that the keys of a batch fall into."""
+        stored = self.stored("raw", table)
+        ranges = [row[0] for row in batch.select(self.key_range(batch, stored)).distinct().collect()]
+        column = F.col(KEY_RANGE)
+        touched = column.isin([r for r in ranges if r is not None])
+        rows = self.spark.table(self.full_name("raw", table))
+        return rows.where(touched | column.isNull() if None in ranges else touched).drop(KEY_RANGE)
+
+    def overwrite_ranges(self, table: str, df: DataFrame, **state) -> None:
+        """Make ``df`` the content of the key ranges of a raw table that it has rows of."""
+        stored = replace(self.stored("raw", table), changes=True, **state)
+        df = df.withColumn(KEY_RANGE, self.key_range(df, stored)).hint("rebalance", KEY_RANGE)
+        self._write(df, f"raw/{table}/changes", True, "static")
+        self._point("raw", table, stored)
+        self.finish("raw", table, again=False)
+
+    def note(self, table: str, **state) -> None:
+        """Change what is known of a raw table whose rows stay."""
+        self._point("raw", table, replace(self.stored("raw", table), **state))
+        self.finish("raw", table, again=False)
+
+    def finish(self, layer: str, table: str, again: bool = True) -> None:
+        """Put changed ranges in place and log the load, as far as a load has not come to that yet.
+
+        Both may be repeated: ranges are overwritten as a whole, and a load is logged once. The load
+        itself calls this with ``again`` off, as nothing can be in the log yet. Otherwise the session
+        also learns what other sessions have changed in the table.
+        """
+        stored = self.stored(layer, table)
+        if stored and again:
+            self._register(layer, table, stored)
+        if not stored or not (stored.changes or stored.unlogged):
+            return
+        if stored.changes:
+            schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns)
+            changes = self.spark.read.schema(schema).parquet(f"{self.root}/{layer}/{table}/changes")
+            self._write(changes.hint("rebalance", KEY_RANGE), f"{layer}/{table}/{stored.folder}", True, "dynamic")
+            self._register(layer, table, stored)
+        if stored.unlogged:
+            self._log(tuple(stored.unlogged), again)
+        self._point(layer, table, replace(stored, changes=False, unlogged=None))
+
+    # --------------------------------------------------------------- metrics
+    def _log(self, row: tuple, again: bool) -> None:
+        row = (*row[:-1], _dt.datetime.fromisoformat(row[-1]))
+        if not self.exists("meta", "load_metrics"):
+            self.replace("meta", "load_metrics", literal_rows(self.spark, [row], METRICS_SCHEMA))
+            return
+        same_load = (F.col("table") == row[0]) & (F.col("timestamp") == F.lit(row[-1]))
+        if not again or self.read_metrics().where(same_load).isEmpty():
+            literal_rows(self.spark, [row], METRICS_SCHEMA).write.mode("append").parquet(
+                f"{self.root}/meta/load_metrics/a")
+            self.spark.catalog.refreshTable(self.full_name("meta", "load_metrics"))
 
-    def read_landing(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.landing_path(table))
-
-    # ------------------------------------------------------------------- raw
-    def _read_commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def current(self, table: str) -> tuple[int, tuple, int | None] | None:
-        """``(version, paths, batch)`` of the committed raw version, or ``None``."""
-        if table in self._current:
-            return self._current[table]
-        commits = self._read_commits()
-        if commits is None:
-            return None
-        row = (commits.where(F.col("table") == table)
-               .orderBy(F.desc("version"))
-               .select("version", "paths", "batch", "mark_column", "mark").first())
-        if row is None:
-            return None
-        state = (int(row["version"]), tuple(row["paths"]),
-                 None if row["batch"] is None else int(row["batch"]))
-        self._current[table] = state
-        self._marks[table] = (row["mark_column"], row["mark"])
-        return state
+    def read_metrics(self) -> DataFrame:
+        """The load-metrics log: one row per table and run."""
+        if not self.exists("meta", "load_metrics"):
+            return self.spark.createDataFrame([], METRICS_SCHEMA)
+        return self.read("meta", "load_metrics")
 
+    # ---------------------------------------------------------------- layers
     def raw_exists(self, table: str) -> bool:
-        return self.current(table) is not None
+        return self.exists("raw", table)
 
     def read_raw(self, table: str) -> DataFrame:
-        state = self.current(table)
-        if state is None:
-            raise LookupError(f"raw table {table!r} does not exist in {self.root}")
-        return self.spark.read.parquet(*state[1])
-
-    def can_append(self, table: str) -> bool:
-        """Whether the next version may add a folder instead of rewriting the table."""
-        state = self.current(table)
-        return state is not None and len(state[1]) < MAX_CHAIN
-
-    def raw_mark(self, table: str, column: str):
-        """``(known, mark)``: the high-water mark of ``column`` recorded at commit time."""
-        if self.current(table) is None:
-            return False, None
-        recorded_column, mark = self._marks.get(table, (None, None))
-        return recorded_column == column, mark
-
-    def commit_raw(self, table: str, df: DataFrame, batch: int | None = None,
-                   mark_column: str | None = None, mark=None, load: tuple | None = None,
-                   append: bool = False) -> tuple:
-        """Write ``df`` as the next raw version of ``table`` and commit it.
-
-        With ``append`` (see :meth:`can_append`) ``df`` holds only new rows and is
-        added to the current version's folders; otherwise it is the whole table.
-        An append of zero rows writes nothing.
-
-        ``mark_column`` and ``mark`` record the snapshot's high-water mark (the
-        greatest value of that column), so the next incremental load needs no scan
-        of raw; without ``mark_column`` the mark is unknown and will be computed.
-        ``load`` is ``(rows_extracted, extraction_time_sec, started)`` of the load
-        that produced the snapshot (``started`` a ``time.monotonic()`` value); it
-        is recorded as the load's metrics. Returns the metrics row
-        ``(table, rows_extracted, extraction_time_sec, load_time_sec, timestamp)``.
-        """
-        previous = self.current(table)
-        version = 1 if previous is None else previous[0] + 1
-        if batch is None and previous:
-            batch = previous[2]  # a daily load does not undo numbered batches
-        path = self.raw_version_path(table, version)
-        if not mark_column:
-            mark = None
-        append = append and self.can_append(table)
-        empty_append = append and load is not None and int(load[0]) == 0
-        if empty_append:
-            paths = previous[1]
-        else:
-            df.write.mode("overwrite").parquet(path)
-            self._made_this_run.add(path)
-            paths = (previous[1] if append else ()) + (path,)
-        now = _dt.datetime.now(_dt.timezone.utc)
-        rows, extracted, loaded = None, None, None
-        if load is not None:
-            rows, extracted = int(load[0]), float(load[1])
-            loaded = float(time.monotonic() - load[2])
-        row = literal_rows(
-            self.spark,
-            [(table, version, list(paths), batch, now, mark_column, mark, rows, extracted, loaded)],
-            COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._current[table] = (version, tuple(paths), batch)
-        self._marks[table] = (mark_column, mark)
-        for old in (previous[1] if previous else ()):
-            if old not in paths and old in self._made_this_run:
-                _delete_path(self.spark, old)
-                self._made_this_run.discard(old)
-        return (table, rows, extracted, loaded, now)
-
-    # ------------------------------------------------------------------ meta
-    def read_metrics(self) -> DataFrame:
-        """The load-metrics log: one row per committed load."""
-        commits = self._read_commits()
-        if commits is None:
-            return self.spark.createDataFrame([], METRICS_SCHEMA)
-        return (commits.where(F.col("rows_extracted").isNotNull())
-                .select("table", "rows_extracted", "extraction_time_sec", "load_time_sec",
-                        F.col("committed_at").alias("timestamp")))
+        return self.read("raw", table)
+
+    def read_landing(self, table: str) -> DataFrame:
+        return self.read("landing", table)
 
-    # ----------------------------------------------------------------- marts
     def write_mart(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.mart_path(name))
+        self.replace("marts", name, df)
 
     def read_mart(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path(name))
+        return self.read("marts", name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 MERGE = "merge"
 REPLACE = "replace"
@@ -16,7 +17,8 @@ class TableSpec:
     else, which upserts by ``primary_key``. Incremental loading needs both
     ``incremental`` and ``timestamp_column``; rows at or before the raw table's
     high-water mark are then skipped. ``date_formats`` holds (column, form) pairs
-    of further text forms of date columns, such as ``dd/MM/yyyy HH:mm``.
+    of further text forms of date columns, such as ``dd/MM/yyyy HH:mm``. Rows up to
+    ``look_back`` older than the mark are loaded, too, for sources that deliver late.
     """
 
     name: str
@@ -29,6 +31,7 @@ class TableSpec:
     required_columns: tuple[str, ...] = ()
     business_rules: tuple[str, ...] = field(default=())
     date_formats: tuple[tuple[str, str], ...] = ()
+    look_back: timedelta = timedelta(0)
 
     @property
     def uses_mark(self) -> bool:

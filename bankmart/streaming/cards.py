@@ -192,9 +192,13 @@ def hourly_category_spend(stream: DataFrame, lateness: str = "1 day") -> DataFra
 
 
 def stream_category_spend_watermark(spark: SparkSession, source_dir: str,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly card spend per category from the card stream, late purchases dropped."""
-    work = new_work_folder(spark, "stream-hourly")
+                                    max_files_per_trigger: int | None = None,
+                                    work_folder: str | None = None) -> DataFrame:
+    """Hourly card spend per category from the card stream, late purchases dropped.
+
+    Called again with the same ``work_folder``, the job resumes where it stopped.
+    """
+    work = work_folder or new_work_folder(spark, "stream-hourly")
     stream = ParquetSource(source_dir).read_stream(spark, "card_transactions",
                                                    max_files_per_trigger)
     sink = f"{work}/hourly_category_spend"

@@ -15,6 +15,7 @@ from tests.oracle import assert_same
     (tracked.loan_updates_by_updated_at, tracked.LOAN_UPDATES_BY_UPDATED_AT_SQL),
     (tracked.reconcile_loans_with_source, tracked.RECONCILE_LOANS_WITH_SOURCE_SQL),
     (tracked.incremental_kpi_refresh, tracked.INCREMENTAL_KPI_REFRESH_SQL),
+    (tracked.next_day_refresh, tracked.NEXT_DAY_REFRESH_SQL),
     (insights.borrower_position_at_request, insights.BORROWER_POSITION_AT_REQUEST_SQL),
     (intake.profile_source_tables, intake.PROFILE_SOURCE_TABLES_SQL),
 ])
