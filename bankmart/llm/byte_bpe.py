@@ -71,44 +71,68 @@ class Encoder:
         return out
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, offsets: bool = False,
+                     check: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of ``text`` as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is a tokenizer file's path. The text is split by the vocabulary's pattern and
     each match encoded by itself, without special tokens. NULL and empty texts get no tokens.
-    Other columns stay; an older ``token_ids`` is replaced.
+    With ``offsets`` there is ``token_ends``, too: the byte of the UTF-8 text at which each token
+    ends, in the same form. With ``check``, ``intact`` tells whether the ids decode to the text.
+    Other columns stay; older ones of these names are replaced.
     """
-    docs = docs.drop("token_ids")
+    added = [T.StructField("token_ids", T.BinaryType())]
+    added += [T.StructField("token_ends", T.BinaryType())] * offsets + [T.StructField("intact", T.BooleanType())] * check
+    docs = docs.drop(*[field.name for field in added])
     vocabulary = read_vocabulary(vocabulary)
-    at, schema = docs.columns.index("text"), T.StructType([*docs.schema.fields, T.StructField("token_ids", T.BinaryType())])
+    at, schema = docs.columns.index("text"), T.StructType([*docs.schema.fields, *added])
 
     def encode(batches):
         encoder = Encoder(vocabulary)
+        table = byte_table(vocabulary) if offsets or check else []
+        sizes = np.array([len(token) for token in table], dtype=np.uint32)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids = encoder.encode([text or "" for text in part.column(at).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], names=schema.names)
+                texts = [text or "" for text in part.column(at).to_pylist()]
+                ids = encoder.encode(texts)
+                columns = [*part.columns, pa.array(ids, pa.binary())]
+                if offsets:
+                    columns.append(pa.array([np.cumsum(sizes[np.frombuffer(one, "<u4")], dtype="<u4").tobytes()
+                                             for one in ids], pa.binary()))
+                if check:
+                    columns.append(pa.array([_bytes(one, table) == text.encode() for one, text in zip(ids, texts)],
+                                            pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(encode, schema)
 
 
-def decode_documents(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def _bytes(ids: bytes, table: list[bytes]) -> bytes:
+    return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
+def decode_documents(tokens: DataFrame, vocabulary: str | None = None, pieces: bool = False) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stand for. NULL ids give NULL.
 
-    Tokens may hold parts of a character, so bytes become text only once joined: see
-    :func:`text_pieces`. Other columns stay; an older ``decoded`` is replaced.
+    With ``pieces`` there is ``pieces``, too: the text that each token completes. Tokens may hold
+    parts of a character, which then comes with the last of them. Other columns stay; older ones of
+    these names are replaced.
     """
-    tokens = tokens.drop("decoded")
+    added = [T.StructField("decoded", T.BinaryType())]
+    added += [T.StructField("pieces", T.ArrayType(T.StringType()))] * pieces
+    tokens = tokens.drop(*[field.name for field in added])
     vocabulary = read_vocabulary(vocabulary)
-    at, schema = tokens.columns.index("token_ids"), T.StructType(
-        [*tokens.schema.fields, T.StructField("decoded", T.BinaryType())])
+    at, schema = tokens.columns.index("token_ids"), T.StructType([*tokens.schema.fields, *added])
 
     def decode(batches):
         table = byte_table(vocabulary)
         for batch in batches:
-            out = [None if ids is None else b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()])
-                   for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=schema.names)
+            ids = batch.column(at).to_pylist()
+            columns = [*batch.columns, pa.array([None if one is None else _bytes(one, table) for one in ids], pa.binary())]
+            if pieces:
+                columns.append(pa.array([None if one is None else text_pieces(np.frombuffer(one, "<u4").tolist(), table)
+                                         for one in ids], pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return tokens.mapInArrow(decode, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.llm.columns import brought_back, set_aside
 from bankmart.session import materialize
 
 #: Series of random draws tried for each source.
@@ -58,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats
     has the rate 0. Identical repeated rows are decided alike.
     """
     docs = docs.drop("size", "source_size", "target", "repeats")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    used = ("doc_id", "text", "source")
+    sized = set_aside(docs, *used).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = materialize(source_targets(sources, weights, most_repeats).withColumn("rate", rate)
@@ -80,12 +82,13 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats
                                       nearest.alias("series")), "source-series")
     return (sized.withColumn("identity", identity).join(chosen, same_source)
             .withColumn("repeats", F.floor("rate") + extra(F.col("series")))
-            .select(*docs.columns, "size", "source_size", "target", "repeats"))
+            .select(*brought_back(docs.columns, *used), "size", "source_size", "target", "repeats"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats: int = 3,
                 seed: int = 17) -> DataFrame:
     """The mixed corpus: each document as often as :func:`plan_mix` says, columns unchanged."""
-    plan = plan_mix(docs, weights, most_repeats, seed)
+    own = docs.select("doc_id", "text", "source", F.struct("*").alias("own"))
+    plan = plan_mix(own, weights, most_repeats, seed)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))
-    return plan.select("*", copies.alias("copy_of_plan")).select(docs.columns)
+    return plan.select("own", copies.alias("copy")).select("own.*")

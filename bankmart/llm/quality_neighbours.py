@@ -68,6 +68,8 @@ class Neighbours:
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Similarity-weighted share of label 1 among the nearest ``k``; 0 without terms."""
+        if not len(self.labels):
+            return np.zeros(len(counts))
         near = np.maximum(_unit(self.weigh(counts) @ self.latent) @ self.known, 0)
         k = min(self.k, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -84,7 +86,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000, k: int =
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``label`` (0 or 1; rows with
     others are ignored). How many documents hold a term is counted over all of ``docs``. At most
-    ``most_labelled`` labelled documents are used, chosen by a hash of their id.
+    ``most_labelled`` labelled documents are used, chosen by a hash of their id. Without any, all documents score 0.
     """
     def frequencies(batches):
         prints, total, rows = Fingerprints(), np.zeros(COLUMNS, np.int64), 0
@@ -112,9 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 4000, k: int =
     # The chosen rows are bounded in number, whatever the size of the table.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("label").cast("int"), "text").mapInArrow(describe, "label int, counts binary").collect())
-    if not rows:
-        raise ValueError("no labelled document to learn from")
-    counts = np.array([np.frombuffer(row["counts"], np.float32) for row in rows])
+    counts = np.array([np.frombuffer(row["counts"], np.float32) for row in rows], np.float32).reshape(-1, COLUMNS)
     return Neighbours(counts, np.array([row["label"] for row in rows]), np.log(held[-1] / held[:-1]) + 0.1, k)
 
 

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankmart.llm.columns import brought_back, set_aside
+
 
 def ring(shards: int, points: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted positions of the virtual nodes, and the shard of each."""
@@ -67,7 +69,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, points: int = 64, slack: fl
     def next_node(place: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(places, place.to_numpy()) % len(places)).astype("int32")
 
-    placed = docs.withColumn("ring_place", F.xxhash64("doc_id")).withColumn("ring_arc", next_node("ring_place"))
+    # Rows without an id would all fall on one place; their other columns spread them.
+    place = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("others"))
+    placed = set_aside(docs, "doc_id").withColumn("ring_place", place).withColumn("ring_arc", next_node("ring_place"))
     loads = {row["ring_arc"]: row["count"] for row in placed.groupBy("ring_arc").count().collect()}
     ranges = fill(loads, owners, capacities(sum(loads.values()), shards, slack))
     spark = docs.sparkSession
@@ -79,5 +83,5 @@ def assign_shards(docs: DataFrame, shards: int = 40, points: int = 64, slack: fl
     # At most one range for each virtual node and one more for each time a shard gets full.
     found = ranked.join(F.broadcast(ranges), (F.col("ring_arc") == F.col("arc"))
                         & F.col("ring_rank").between(F.col("first"), F.col("last")))
-    return found.select(*(ranked[name] for name in docs.columns), F.col("shard").cast("int").alias("shard"),
+    return found.select(*brought_back(docs.columns, "doc_id"), F.col("shard").cast("int").alias("shard"),
                         (F.col("base") + F.col("ring_rank") - F.col("first")).alias("slot"))

@@ -36,9 +36,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, prefix_words:
     count as earlier than each other. An empty table gives an empty result.
     """
     docs = docs.drop("n_words", "n_removed")
+    unused = max(docs.columns, key=len) + "_"  # a name that no column has
     found = (shared_windows(docs, "word", min_words, prefix_words, by_document=True)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
-             .withColumnRenamed("doc_id", "found_in"))
+             .withColumnsRenamed({"doc_id": "found_in", "ranges": unused}))
     names, at = docs.columns, docs.columns.index("text")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
@@ -70,5 +71,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, prefix_words:
                 names=[*names, "n_words", "n_removed"])
 
     joined = docs.join(found, docs["doc_id"] == found["found_in"], "left").select(
-        *(docs[name] for name in names), "ranges")
+        *(docs[name] for name in names), unused)
     return joined.mapInArrow(clean, schema)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.llm.byte_bpe import decode_documents, encode_documents
+from bankmart.llm.byte_bpe import encode_documents
 from bankmart.llm.minhash_dedup import drop_near_duplicates
 from bankmart.llm.mixing import mix_sources
 from bankmart.llm.quality_rules import clean_lines
@@ -49,10 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document; ``intact`` tells whether they decode to its text."""
-    text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    encoded = decode_documents(encode_documents(docs))
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          "token_ids", (F.col("decoded") == text).alias("intact"))
+    return encode_documents(docs, check=True).select(
+        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "intact")
 
 
 STAGES = [

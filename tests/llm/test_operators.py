@@ -20,6 +20,7 @@ from bankmart.llm.quality_neighbours import fit, score_documents, term_counts
 from bankmart.llm.quality_rules import clean_lines, failed_rule
 from bankmart.llm.sequences import Fingerprints
 from bankmart.llm.sharding import assign_shards
+from bankmart.llm.substring_dedup import remove_repeated_passages
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -162,3 +163,33 @@ def test_search_equals_brute_force(spark):
 @pytest.mark.parametrize("operator", [encode_documents, find_licenses])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_callers_columns_stay(spark):
+    docs = spark.range(60).selectExpr(
+        "id AS doc_id", "repeat(concat('word ', id % 3, ' '), 30) AS text", "'s' AS source",
+        *[f"concat('{name}', id) AS {name}" for name in ("base", "ring_arc", "rate", "identity", "series", "ranges", "others")])
+    own = docs.drop("text").columns
+    want = sorted(map(tuple, docs.select(own).collect()))
+    for operator in (assign_shards, plan_mix, remove_repeated_passages):
+        assert sorted(map(tuple, operator(docs).select(own).collect())) == want
+    assert set(map(tuple, mix_sources(docs).select(own).collect())) <= set(want)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert [r.score for r in score_documents(docs, fit(docs, labels)).collect()] == [0, 0]
+    assert score_documents(docs.limit(0), fit(docs.limit(0), labels)).count() == 0
+
+
+def test_offsets_and_pieces_of_tokens(spark):
+    texts = ["", "Plain words.", "a🎉漢 é", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = encode_documents(docs, offsets=True, check=True)
+    for row in decode_documents(encoded, pieces=True).collect():
+        data, ends = (row.text or "").encode(), [int.from_bytes(row.token_ends[i:i + 4], "little")
+                                                 for i in range(0, len(row.token_ends), 4)]
+        assert row.intact and bytes(row.decoded) == data
+        assert len(ends) == len(row.token_ids) // 4 == len(row.pieces) and ends[-1:] == [len(data)][:len(ends)]
+        assert "".join(row.pieces) == (row.text or "")
