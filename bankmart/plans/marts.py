@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.text import mask_name
 from bankmart.operators import marts, report
 from bankmart.plans.common import staged
-from bankmart.session import ensure_checkpoint_dir, env_flag
+from bankmart.session import ensure_checkpoint_dir, env_flag, materialize
 from bankmart.sources.warehouse import Warehouse
 
 
@@ -74,7 +74,7 @@ def customer_report(spark: SparkSession, source_dir: str, allow_pii: str | None
     exactly ``'true'``.
     """
     setting = env_flag("ALLOW_PII") if allow_pii is None else allow_pii
-    records = report.customer_report(_kpis(spark, source_dir), n, setting)
+    records = materialize(report.customer_report(_kpis(spark, source_dir), n, setting), "report")
     folder = f"{mart_warehouse(spark).root}/export/customer_report"
     report.write_json_lines(records, folder, order_by="rank")
     return records
@@ -84,7 +84,7 @@ def export_customer_balances(spark: SparkSession, source_dir: str,
                              allow_pii: str | None = None) -> DataFrame:
     """Every customer's masked name, net balance and segment as JSON lines."""
     setting = env_flag("ALLOW_PII") if allow_pii is None else allow_pii
-    records = report.customer_balances_export(_kpis(spark, source_dir), setting)
+    records = materialize(report.customer_balances_export(_kpis(spark, source_dir), setting), "balances")
     folder = f"{mart_warehouse(spark).root}/export/customer_balances"
     report.write_json_lines(records, folder)
     return records
