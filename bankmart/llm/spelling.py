@@ -74,6 +74,7 @@ def spelling_variants(counts: DataFrame, times: int = 5) -> DataFrame:
     times as often as the word, else NULL. ``root`` is where following forms ends: the word itself
     if it has none. An empty table gives an empty one.
     """
+    counts = materialize(counts.select("word", "n"), "word-counts")
     best = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), F.col("near")))
     near = near_words(counts).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     usual = F.col("best.near_n") >= times * F.col("n")
