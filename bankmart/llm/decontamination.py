@@ -5,7 +5,7 @@ sequences start, in the order of those sequences; every suffix of every benchmar
 up in it by binary search. Places followed by a word that no item has are left out first, since
 nothing can match there.
 
-The items go to the tasks as a broadcast of bounded size. A larger benchmark is searched in
+The items go to the tasks with the function that searches, so their size is bounded. A larger benchmark is searched in
 several passes over the documents, each with a block of items.
 """
 
@@ -206,13 +206,13 @@ def _searched(docs: DataFrame, items: Items) -> DataFrame:
     """Documents with the matches of one block of items added to those they have."""
     again = "matches" in docs.columns
     schema = docs.schema if again else T.StructType([*docs.schema, *RESULTS])
-    arrow, shared = to_arrow_schema(schema), docs.sparkSession.sparkContext.broadcast(items)
+    arrow = to_arrow_schema(schema)
 
     def search(batches):
         prints = Fingerprints()
         for batch in batches:
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
-            n_words, found = _search(texts, shared.value, prints)
+            n_words, found = _search(texts, items, prints)
             matches = batch.column("matches").to_pylist() if again else [[] for _ in n_words]
             n_hit, ids = [0] * len(n_words), [[] for _ in n_words]
             for row, new in found.items():
