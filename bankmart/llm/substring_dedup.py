@@ -1,13 +1,12 @@
 """Remove passages that earlier documents already contain.
 
 A suffix tree of the corpus, built only where it matters. The suffixes that start a
-window of ``min_words`` words are partitioned by a prefix: the rarest short word
-sequence of the window. Partitions whose suffixes go on differently are split by longer
-prefixes, up to the window's full length. A group that is left at that depth is a
-deep internal node of the tree: its suffixes repeat for at least ``min_words`` words,
-and neighbouring nodes join into maximal repeats. Nodes are identified by fingerprints
-of their path, and a node keeps only its number of suffixes and the earliest one, so
-no group of suffixes ever has to fit into memory.
+window of ``min_words`` words are partitioned by a short word sequence of the window.
+A partition that fits into memory is a subtree, held as its suffixes in order: suffixes that agree
+for at least ``min_words`` words are neighbours and make up a deep internal node, and nodes of
+neighbouring windows join into maximal repeats. Larger partitions are split by longer sequences, up to
+the window's full length. A group that is left at that depth is a single node, of which only the
+number of suffixes and the earliest one are kept, so no group ever has to fit into memory.
 """
 
 from __future__ import annotations

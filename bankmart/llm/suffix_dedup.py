@@ -1,11 +1,14 @@
 """Remove byte strings that occur more than once, by longest previous factors.
 
 The longest previous factor of a position is the longest string from there on that also
-starts earlier. In the order of all suffixes, it is found next to the position: at the
-closest suffix before or after it that starts earlier. Only factors of at
-least ``min_bytes`` bytes matter here, so suffixes are ordered and compared by the
-fingerprint of that many bytes; equal ones are neighbours, and the earliest of them is the
-previous factor of all the others.
+starts earlier. In the order of all suffixes it is found next to the position: at the
+closest suffix before or after it that starts earlier. Only factors of at least ``min_bytes``
+bytes matter here. Suffixes that agree for so long are ordered by position, so the closest
+earlier one comes directly before. Positions in a row whose earliest
+occurrences are in a row, too, form one factor, whose length follows from their number.
+
+Suffixes are put in order in groups that share a short string, so that each group fits into memory;
+:mod:`bankmart.llm.repeats` tells how, and what is done with groups that don't fit.
 """
 
 from __future__ import annotations

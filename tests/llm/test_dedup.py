@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from bankmart.llm import repeats
 from bankmart.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from bankmart.llm.substring_dedup import remove_repeated_passages
 from bankmart.llm.suffix_dedup import remove_repeated_strings
@@ -28,7 +29,14 @@ def rows():
     return [*rows, rows[5], (None, " ".join(base), None)]
 
 
-def test_passages_of_earlier_documents_go(spark, rows):
+@pytest.fixture(params=[2048, 2], ids=["groups in memory", "large groups"])
+def group_runs(request, monkeypatch):
+    """Both ways of searching a group of texts with the same anchor."""
+    monkeypatch.setattr(repeats, "GROUP_RUNS", request.param)
+    monkeypatch.setattr(repeats, "SUFFIXES", 100)
+
+
+def test_passages_of_earlier_documents_go(spark, rows, group_runs):
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), min_words=20, prefix_words=5).collect()
     assert len(got) == len(rows)
     split = {i: (text or "").split() for i, text, _ in rows if i is not None}
@@ -48,7 +56,7 @@ def test_passages_of_earlier_documents_go(spark, rows):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_strings_go(spark, rows, keep_first):
+def test_repeated_strings_go(spark, rows, keep_first, group_runs):
     rows = [row for row in dict.fromkeys(rows) if row[0] is not None]
     got = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA), min_bytes=100, keep_first=keep_first).collect()
     data = {i: (text or "").encode() for i, text, _ in rows}
