@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ SHARED = "doc_id long, start int, windows int, first_doc long, first_start int,
 
 #: Runs of one anchor whose suffixes are put in order together, in memory.
 GROUP_RUNS = 2048
-#: Suffixes after which the groups read so far are put in order.
-SUFFIXES = 400_000
+#: Bytes of text after which the groups read so far are put in order.
+TEXT_BYTES = 1 << 20
 
 
 def _symbols(text, unit: str, prints: Fingerprints) -> np.ndarray:
@@ -140,14 +141,14 @@ def _segments(batches: Iterator, unit: str, window: int) -> Iterator[pa.RecordBa
 
 
 def _whole_groups(batches: Iterator) -> Iterator[pa.Table]:
-    """Rows sorted by anchor, cut between anchors into tables of about ``SUFFIXES`` windows."""
+    """Rows sorted by anchor, cut between anchors into tables with about ``TEXT_BYTES`` of text."""
     held, size, last = [], 0, None
     for batch in batches:
         anchors = batch.column("anchor").to_numpy()
-        before = np.append(0, np.cumsum(batch.column("windows").to_numpy(), dtype=np.int64))
+        before = np.append(0, np.cumsum(pc.binary_length(batch.column("segment")).to_numpy(), dtype=np.int64))
         begin = 0
         for at in np.flatnonzero(np.append(anchors[:1] != last, anchors[1:] != anchors[:-1])).tolist():
-            if size + before[at] - before[begin] >= SUFFIXES:
+            if size + before[at] - before[begin] >= TEXT_BYTES:
                 yield pa.Table.from_batches([*held, batch.slice(begin, at - begin)])
                 held, size, begin = [], 0, at
         held.append(batch.slice(begin))

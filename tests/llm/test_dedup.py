@@ -33,7 +33,7 @@ def rows():
 def group_runs(request, monkeypatch):
     """Both ways of searching a group of texts with the same anchor."""
     monkeypatch.setattr(repeats, "GROUP_RUNS", request.param)
-    monkeypatch.setattr(repeats, "SUFFIXES", 100)
+    monkeypatch.setattr(repeats, "TEXT_BYTES", 1000)
 
 
 def test_passages_of_earlier_documents_go(spark, rows, group_runs):

@@ -4,6 +4,7 @@ import base64
 import math
 import os
 import random
+import re
 import struct
 import textwrap
 from collections import Counter
@@ -193,3 +194,21 @@ def test_offsets_and_pieces_of_tokens(spark):
         assert row.intact and bytes(row.decoded) == data
         assert len(ends) == len(row.token_ids) // 4 == len(row.pieces) and ends[-1:] == [len(data)][:len(ends)]
         assert "".join(row.pieces) == (row.text or "")
+
+
+def test_quality_measures_equal_brute_force(spark):
+    rng = random.Random(12)
+    parts = ["a", "bc", "é漢", "#tag", "<b>", "100%", " x", " ", "  ", "\t", "\n", "\n", "\x1c"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(200))) for _ in range(150)]
+    texts += [text + "\n" + text for text in texts[:50]]
+    for row in clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[row.doc_id]
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        counts = Counter(windows)
+        repeated = {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+        lines = Counter(line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)),
+            sum(lines.values()) - len(lines), len(repeated))
+        assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
