@@ -21,7 +21,8 @@ from bankmart.llm.sharding import assign_shards
 from bankmart.llm.substring_dedup import remove_repeated_passages
 from bankmart.llm.suffix_dedup import remove_repeated_strings
 
-WORD_SPLIT = r"[\x20\x09-\x0D]+"
+#: White space between words that is more, or other, than one space.
+WIDE_GAP = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _joined_words() -> Column:
     """The text's words joined by one space."""
-    return F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), WORD_SPLIT, " "), "^ | $", "")
+    return F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WIDE_GAP, " "))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ SHARED = "doc_id long, start int, windows int, first_doc long, first_start int,
 #: Runs of one anchor whose suffixes are put in order together, in memory.
 GROUP_RUNS = 2048
 #: Bytes of text after which the groups read so far are put in order.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 18
 
 
 def _symbols(text, unit: str, prints: Fingerprints) -> np.ndarray:
