@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bankmart.session import materialize
 
+#: Parts that the neighbours of one node are spread over.
+PARTS = 32
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
@@ -15,12 +18,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Reconnect every node's larger (or smaller) neighbours to its smallest one."""
-    near = _both_ways(edges)
+    near = _both_ways(edges).withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
     if not large:
         near = near.where(F.col("other") < F.col("node"))
-    least = (near.groupBy("node").agg(F.min("other").alias("least"))
-             .select("node", F.least("node", "least").alias("least")))
-    linked = near.join(least, "node")
+    # The smallest neighbour goes to every part of a node, so that a hub's neighbours need not meet in one task.
+    least = (near.groupBy("node", "part").agg(F.min("other").alias("least"))
+             .groupBy("node").agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
+             .select("node", F.least("node", "least").alias("least"), F.explode("parts").alias("part")))
+    linked = near.join(least, ["node", "part"])
     if large:
         moved = linked.where(F.col("other") > F.col("node")).select(
             F.col("other").alias("a"), F.col("least").alias("b"))
@@ -35,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node``, ``component``. Large-star and small-star steps alternate until
     an iteration changes no edge, which takes a number of rounds logarithmic in the
-    longest path. All steps are grouped minimums and joins, so a node with very many
-    neighbours is pre-aggregated before its rows move. Edges with a NULL end and
+    longest path. All steps are grouped minimums and joins. A node with very many
+    neighbours is pre-aggregated before its rows move, and joined in ``PARTS`` parts. Edges with a NULL end and
     self-loops link nothing. Each round is written to the work folder.
     """
     edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b"))
