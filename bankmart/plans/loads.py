@@ -127,8 +127,9 @@ def apply_landed(wh: Warehouse, landed: Landed, extract: int | None = None) -> t
         if not landed.filtered:
             state["mark_column"] = state["mark"] = None
         batch = loading.conform(batch, wh.read_raw(spec.name), spec.name)
-        merged = loading.upsert(wh.read_ranges(spec.name, batch), batch, spec.primary_key, spec.name)
-        wh.overwrite_ranges(spec.name, merged, unlogged=(row := metrics()), **state)
+        ranges, small = wh.touched_ranges(spec.name, batch), landed.rows <= loading.MAX_BROADCAST_ROWS
+        merged = loading.upsert(wh.read_ranges(spec.name, ranges), batch, spec.primary_key, spec.name, small)
+        wh.overwrite_ranges(spec.name, merged, ranges, small, unlogged=(row := metrics()), **state)
     return (*row[:-1], _dt.datetime.fromisoformat(row[-1]))
 
 
@@ -225,7 +226,8 @@ def loans_with_extract(wh: Warehouse, extract: DataFrame) -> DataFrame:
     loans = wh.read_raw("loans")
     batch = coerce_columns(extract, EXTRACT_SPEC.date_columns)
     batch = loading.incremental_filter(batch, EXTRACT_SPEC.timestamp_column, _mark(wh, EXTRACT_SPEC))
-    return loading.upsert(loans, loading.conform(batch, loans, "loans"), "id", "loans")
+    batch = loading.conform(batch, loans, "loans")
+    return loading.upsert(loans, batch, "id", "loans", batch.count() <= loading.MAX_BROADCAST_ROWS)
 
 
 def create_staging_views(wh: Warehouse) -> dict[str, DataFrame]:

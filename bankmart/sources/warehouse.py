@@ -7,9 +7,10 @@ for every table there says where its rows are and what the next load must know,
 finds all tables by name, with or without a lasting metastore.
 
 A table is replaced by writing its new rows beside the present ones and then changing that small
-file; two folders take turns. Raw tables are partitioned by ranges of their key: an upsert writes
-the changed ranges aside, notes that, and then puts them in place. A load that stops before the
-note changes nothing, and one that stops later is finished by the next.
+file; two folders take turns. Raw tables are partitioned by ranges of their key, and two folders take
+turns for every range too: an upsert writes each range that it changes once, into the unused one. A
+load that stops before the small file is changed changes nothing; what one that stops later has left
+to do, emptying the folders of before and logging, is done by the next.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ METRICS_SCHEMA = T.StructType([
 
 LAYERS = ("landing", "raw", "staging", "marts", "meta")
 KEY_RANGE = "key_range"
+TURN = "turn"
+#: Spark's folder name for rows without a key.
+NO_RANGE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
@@ -58,8 +62,10 @@ class Stored:
     mark_column: str | None = None
     mark: str | None = None
     last_extract: int | None = None
-    #: Changed ranges are written aside but not all in place yet.
-    changes: bool = False
+    #: For every key range, which of its two folders holds its rows.
+    turns: dict[str, int] | None = None
+    #: Key ranges whose other folder still holds the rows of before.
+    replaced: tuple = ()
     #: A metrics row that may not be in the log yet.
     unlogged: tuple | None = None
     query: str | None = None
@@ -106,8 +112,12 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {ranges} "
                        f"LOCATION '{self._quoted(f'{layer}/{table}/{stored.folder}')}'")
-        if stored.key:
-            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        if stored.turns:
+            places = " ".join(
+                f"PARTITION ({KEY_RANGE} = {'NULL' if keys == NO_RANGE else keys}) LOCATION "
+                f"'{self._quoted(f'{layer}/{table}/{stored.folder}/{TURN}={turn}/{KEY_RANGE}={keys}')}'"
+                for keys, turn in stored.turns.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {places}")
 
     def _point(self, layer: str, table: str, stored: Stored) -> None:
         write_text(self.spark, f"{self.root}/catalog/{layer}.{table}.json", json.dumps(asdict(stored)))
@@ -139,14 +149,18 @@ class Warehouse:
         if stored.key:
             df = df.withColumn(KEY_RANGE, self.key_range(df, stored)).hint("rebalance", KEY_RANGE)
         stored = replace(stored, columns=[(f.name, f.dataType.simpleString()) for f in df.schema])
-        self._write(df, f"{layer}/{table}/{stored.folder}", stored.key, "static")
+        path = f"{layer}/{table}/{stored.folder}"
+        self._write(df.withColumn(TURN, F.lit(0)) if stored.key else df, path, stored.key, "static")
+        if stored.key:
+            folders = file_names(self.spark, f"{self.root}/{path}/{TURN}=0")
+            stored = replace(stored, turns={f.split("=")[1]: 0 for f in folders if f.startswith(KEY_RANGE)})
         self._point(layer, table, stored)
         self._register(layer, table, stored)
         self.finish(layer, table, again=False)
 
     def _write(self, df: DataFrame, path: str, ranged: object, mode: str) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        (writer.partitionBy(KEY_RANGE) if ranged else writer).parquet(f"{self.root}/{path}")
+        (writer.partitionBy(TURN, KEY_RANGE) if ranged else writer).parquet(f"{self.root}/{path}")
 
     @staticmethod
     def key_range(df: DataFrame, stored: Stored) -> Column:
@@ -155,21 +169,34 @@ class Warehouse:
             return F.expr(f"`{stored.key}` DIV {stored.range_size}L")
         return F.pmod(F.xxhash64(stored.key), F.lit(stored.range_size))
 
-    def read_ranges(self, table: str, batch: DataFrame) -> DataFrame:
-        """Rows of a raw table in the key ranges that the keys of a batch fall into."""
-        stored = self.stored("raw", table)
-        ranges = [row[0] for row in batch.select(self.key_range(batch, stored)).distinct().collect()]
+    def touched_ranges(self, table: str, batch: DataFrame) -> list[int | None]:
+        """The key ranges of a raw table that the keys of a batch fall into."""
+        return [row[0] for row in batch.select(self.key_range(batch, self.stored("raw", table))).distinct().collect()]
+
+    def read_ranges(self, table: str, ranges: list[int | None]) -> DataFrame:
+        """Rows of a raw table in some key ranges."""
         column = F.col(KEY_RANGE)
         touched = column.isin([r for r in ranges if r is not None])
         rows = self.spark.table(self.full_name("raw", table))
         return rows.where(touched | column.isNull() if None in ranges else touched).drop(KEY_RANGE)
 
-    def overwrite_ranges(self, table: str, df: DataFrame, **state) -> None:
-        """Make ``df`` the content of the key ranges of a raw table that it has rows of."""
-        stored = replace(self.stored("raw", table), changes=True, **state)
-        df = df.withColumn(KEY_RANGE, self.key_range(df, stored)).hint("rebalance", KEY_RANGE)
-        self._write(df, f"raw/{table}/changes", True, "static")
+    def overwrite_ranges(self, table: str, df: DataFrame, ranges: list[int | None], grouped: bool = False,
+                         **state) -> None:
+        """Make ``df`` the content of some key ranges of a raw table.
+
+        Each range must have rows in ``df``. With ``grouped`` its partitions hold few ranges each, as
+        when read from the table, and are written as they are.
+        """
+        old = self.stored("raw", table)
+        names = [NO_RANGE if r is None else str(r) for r in ranges]
+        turns = {name: 1 - old.turns.get(name, 1) for name in names}
+        df = df.withColumn(KEY_RANGE, self.key_range(df, old))
+        name = F.coalesce(F.col(KEY_RANGE).cast("string"), F.lit(NO_RANGE))
+        df = df.withColumn(TURN, name.isin([n for n in names if turns[n]]).cast("int"))
+        self._write(df if grouped else df.hint("rebalance", KEY_RANGE), f"raw/{table}/{old.folder}", True, "dynamic")
+        stored = replace(old, turns=old.turns | turns, replaced=[n for n in names if n in old.turns], **state)
         self._point("raw", table, stored)
+        self._register("raw", table, stored)
         self.finish("raw", table, again=False)
 
     def note(self, table: str, **state) -> None:
@@ -178,25 +205,29 @@ class Warehouse:
         self.finish("raw", table, again=False)
 
     def finish(self, layer: str, table: str, again: bool = True) -> None:
-        """Put changed ranges in place and log the load, as far as a load has not come to that yet.
+        """Empty the folders that changed ranges had before and log the load, if that is left to do.
 
-        Both may be repeated: ranges are overwritten as a whole, and a load is logged once. The load
+        All may be repeated: only unused folders are emptied, and a load is logged once. The load
         itself calls this with ``again`` off, as nothing can be in the log yet. Otherwise the session
         also learns what other sessions have changed in the table.
         """
         stored = self.stored(layer, table)
         if stored and again:
             self._register(layer, table, stored)
-        if not stored or not (stored.changes or stored.unlogged):
+        if not stored or not (stored.replaced or stored.unlogged):
             return
-        if stored.changes:
-            schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns)
-            changes = self.spark.read.schema(schema).parquet(f"{self.root}/{layer}/{table}/changes")
-            self._write(changes.hint("rebalance", KEY_RANGE), f"{layer}/{table}/{stored.folder}", True, "dynamic")
-            self._register(layer, table, stored)
+        if stored.replaced:
+            self._write(self._blank(stored), f"{layer}/{table}/{stored.folder}", True, "dynamic")
         if stored.unlogged:
             self._log(tuple(stored.unlogged), again)
-        self._point(layer, table, replace(stored, changes=False, unlogged=None))
+        self._point(layer, table, replace(stored, replaced=(), unlogged=None))
+
+    def _blank(self, stored: Stored) -> DataFrame:
+        """One empty row for each folder that holds the rows of before; it takes their place."""
+        unused = [F.struct(F.lit(1 - stored.turns[name]).alias(TURN),
+                           F.lit(None if name == NO_RANGE else int(name)).cast("long").alias(KEY_RANGE))
+                  for name in stored.replaced]
+        return self.spark.range(0, 1, 1, 1).select(F.lit(None).cast("int").alias("empty"), F.inline(F.array(*unused)))
 
     # --------------------------------------------------------------- metrics
     def _log(self, row: tuple, again: bool) -> None:

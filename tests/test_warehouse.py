@@ -82,6 +82,21 @@ def test_a_stopped_load_leaves_old_or_new_rows(spark, wh, monkeypatch, step, rep
     assert rows_of(later.read_raw("loans")) == new
 
 
+def test_an_upsert_writes_each_changed_range_once(spark, wh, monkeypatch):
+    real, written = Warehouse._write, []
+
+    def counting(self, df, path, *args):
+        if path.startswith("raw/"):
+            written.append(df.count())
+        return real(self, df, path, *args)
+    monkeypatch.setattr(Warehouse, "_write", counting)
+    loads.load_batch(wh, loans(spark, 42, 1, "paid", 2), loads.EXTRACT_SPEC, 0)
+    assert written == [10, 1]  # the range's rows, and an empty row in the place of the old ones
+    loads.load_batch(wh, loans(spark, 43, 1, "paid", 3), loads.EXTRACT_SPEC, 0)
+    assert {r.id for r in wh.read_raw("loans").where("status = 'paid'").collect()} == {42, 43}
+    assert wh.read_raw("loans").count() == 100
+
+
 def test_a_later_session_finds_tables_by_name_and_goes_on(spark, tmp_path):
     folder = write_seed(spark, str(tmp_path / "src"))
     first = Warehouse(spark, str(tmp_path / "wh"), "first")
