@@ -27,6 +27,9 @@ from bankmart.session import ensure_checkpoint_dir, materialize
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 
+#: Purchases that one task puts in order, about; more purchases are dealt to more tasks.
+PURCHASES_PER_TASK = 1_000_000
+
 
 def dedup_by_id(cards: DataFrame, *columns: str) -> DataFrame:
     """One row per card id with the columns named (all by default).
@@ -137,10 +140,12 @@ def sessions(cards: DataFrame, gap_minutes: int = 30) -> DataFrame:
     partitioning, so it adds no shuffle). Every fragment but a day's first starts a
     session; whether a day's first fragment continues the previous active day is
     settled on a per-(user, day) summary windowed over each user's days, which has
-    at most one row per active day however heavy the account.
+    at most one row per active day however heavy the account. The number of tasks
+    follows the number of purchases, so the memory of one task does not grow with it.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    rows = _purchases(cards).withColumn("day", F.to_date("ts"))
+    tasks = max(cards.sparkSession.sparkContext.defaultParallelism, cards.count() // PURCHASES_PER_TASK)
+    rows = _purchases(cards).withColumn("day", F.to_date("ts")).repartition(tasks, "user_id", "day")
     in_day = Window.partitionBy("user_id", "day").orderBy("ts", "id")
     prev = F.lag("ts").over(in_day)
     starts = prev.isNull() | _gap_exceeds(prev, F.col("ts"), gap)
@@ -166,8 +171,8 @@ def sessions(cards: DataFrame, gap_minutes: int = 30) -> DataFrame:
     days = days.withColumn("_carry", F.max(latest_start).over(
         by_day.rowsBetween(Window.unboundedPreceding, -1)))
 
-    frags = frags.join(days.select("user_id", "day", "_first", "_day_starts", "_carry"),
-                       ["user_id", "day"])
+    frags = frags.repartition(tasks, "user_id", "day").join(
+        days.select("user_id", "day", "_first", "_day_starts", "_carry"), ["user_id", "day"])
     continues = (F.col("_frag") == F.col("_first")) & ~F.col("_day_starts")
     frags = frags.withColumn("session_start",
                              F.when(continues, F.col("_carry")).otherwise(F.col("_frag")))

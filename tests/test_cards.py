@@ -51,6 +51,20 @@ def test_sessions_cross_midnight_and_exact_gap(spark, tmp_path):
         folder, jobs.CARD_SPEND_SESSIONS_SQL)
 
 
+def test_more_purchases_are_put_in_order_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(i, i % 9, D("1.00"), "x", T0 + dt.timedelta(hours=i)) for i in range(200)]
+    frame, tasks = type(spark.range(1)), []
+    real = frame.checkpoint
+
+    def counting(self, eager=True):
+        tasks.append(self.rdd.getNumPartitions())
+        return real(self, eager)
+    monkeypatch.setattr(frame, "checkpoint", counting)
+    monkeypatch.setattr(ops, "PURCHASES_PER_TASK", 5, raising=False)
+    got = jobs.card_spend_sessions(spark, _cards_folder(spark, tmp_path, rows))
+    assert got.count() == 200 and tasks == [40]
+
+
 def test_bursts_across_midnight(spark, tmp_path):
     base = dt.datetime(2024, 3, 1, 23, 55)
     s = dt.timedelta(seconds=60)
