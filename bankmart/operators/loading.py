@@ -49,6 +49,11 @@ def conflicting_keys(target: DataFrame, batch: DataFrame, key: str, small: bool
     return [r[key] for r in held.limit(5).collect()]
 
 
+def held_keys(target: DataFrame, batch: DataFrame, key: str, small: bool = False) -> DataFrame:
+    """The key of every target row whose key ``batch`` holds."""
+    return target.select(key).join(_sent(batch.select(key), small), key, "left_semi")
+
+
 def conform(batch: DataFrame, target: DataFrame, table: str = "target") -> DataFrame:
     """The batch with exactly the target's columns and types (extra columns dropped)."""
     missing = [c for c in target.columns if c not in batch.columns]
@@ -80,6 +85,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, table: str = "target",
     matched = F.col("_key").isNotNull()
     updated = target.join(_sent(new, small), target[key] == new["_key"], "left").select(
         *[F.when(matched, F.col("_new")[c]).otherwise(target[c]).alias(c) for c in target.columns])
-    held = target.select(key).join(_sent(batch.select(key), small), key, "left_semi").distinct()
+    held = held_keys(target, batch, key, small).distinct()
     inserted = batch.join(_sent(held, small), key, "left_anti").select(*target.columns)
     return updated.unionByName(inserted.hint("rebalance") if small else inserted)

@@ -5,7 +5,7 @@ Per table, the ingest runs one lazy plan - read, validate, coerce, filter by the
 raw table's high-water mark - that ends in the landing write. That write also counts
 the rows, NULL times and newest mark. Raw is then created, replaced or upserted from
 landing (see :mod:`bankmart.sources.warehouse`); an upsert rewrites only the key ranges
-that the batch touches.
+in which the batch changes rows, and adds new rows beside those of the others.
 """
 
 from __future__ import annotations
@@ -128,8 +128,11 @@ def apply_landed(wh: Warehouse, landed: Landed, extract: int | None = None) -> t
             state["mark_column"] = state["mark"] = None
         batch = loading.conform(batch, wh.read_raw(spec.name), spec.name)
         ranges, small = wh.touched_ranges(spec.name, batch), landed.rows <= loading.MAX_BROADCAST_ROWS
-        merged = loading.upsert(wh.read_ranges(spec.name, ranges), batch, spec.primary_key, spec.name, small)
-        wh.overwrite_ranges(spec.name, merged, ranges, small, unlogged=(row := metrics()), **state)
+        held = loading.held_keys(wh.read_ranges(spec.name, ranges), batch, spec.primary_key, small)
+        # The other ranges hold no key of the batch, so the upsert need not see their rows.
+        rewritten = list({*wh.touched_ranges(spec.name, held), *wh.scattered_ranges(spec.name, ranges)})
+        merged = loading.upsert(wh.read_ranges(spec.name, rewritten), batch, spec.primary_key, spec.name, small)
+        wh.update_ranges(spec.name, merged, ranges, rewritten, small, unlogged=(row := metrics()), **state)
     return (*row[:-1], _dt.datetime.fromisoformat(row[-1]))
 
 

@@ -7,15 +7,17 @@ for every table there says where its rows are and what the next load must know,
 finds all tables by name, with or without a lasting metastore.
 
 A table is replaced by writing its new rows beside the present ones and then changing that small
-file; two folders take turns. Raw tables are partitioned by ranges of their key, and two folders take
-turns for every range too: an upsert writes each range that it changes once, into the unused one. A
-load that stops before the small file is changed changes nothing; what one that stops later has left
-to do, emptying the folders of before and logging, is done by the next.
+file; two folders take turns. Raw tables are partitioned by ranges of their key, and each range lies in
+one or more folders, its pieces: an upsert adds rows with new keys to a range as a further piece, and
+writes a range anew only if it changes rows there or finds many pieces. A load that stops before the
+small file is changed changes nothing; what one that stops later has left to do, emptying the folders
+of before and logging, is done by the next.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import json
 import zlib
 from dataclasses import asdict, dataclass, replace
@@ -36,7 +38,9 @@ METRICS_SCHEMA = T.StructType([
 
 LAYERS = ("landing", "raw", "staging", "marts", "meta")
 KEY_RANGE = "key_range"
-TURN = "turn"
+RANGE_PIECE = "range_piece"
+#: Pieces of a key range that the next upsert into it writes as one.
+MAX_PIECES = 8
 #: Spark's folder name for rows without a key.
 NO_RANGE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,9 +66,9 @@ class Stored:
     mark_column: str | None = None
     mark: str | None = None
     last_extract: int | None = None
-    #: For every key range, which of its two folders holds its rows.
-    turns: dict[str, int] | None = None
-    #: Key ranges whose other folder still holds the rows of before.
+    #: For every key range, the numbers of the pieces that hold its rows.
+    pieces: dict[str, list[int]] | None = None
+    #: Pieces, as key range and number, that still hold the rows of before.
     replaced: tuple = ()
     #: A metrics row that may not be in the log yet.
     unlogged: tuple | None = None
@@ -108,15 +112,15 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {stored.query.replace('{warehouse}', self.name)}")
             return
         columns = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns)
-        ranges = f"PARTITIONED BY ({KEY_RANGE})" if stored.key else ""
+        ranges = f"PARTITIONED BY ({KEY_RANGE}, {RANGE_PIECE})" if stored.key else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {ranges} "
                        f"LOCATION '{self._quoted(f'{layer}/{table}/{stored.folder}')}'")
-        if stored.turns:
+        if stored.pieces:
             places = " ".join(
-                f"PARTITION ({KEY_RANGE} = {'NULL' if keys == NO_RANGE else keys}) LOCATION "
-                f"'{self._quoted(f'{layer}/{table}/{stored.folder}/{TURN}={turn}/{KEY_RANGE}={keys}')}'"
-                for keys, turn in stored.turns.items())
+                f"PARTITION ({KEY_RANGE} = {'NULL' if keys == NO_RANGE else keys}, {RANGE_PIECE} = {piece}) LOCATION "
+                f"'{self._quoted(f'{layer}/{table}/{stored.folder}/{RANGE_PIECE}={piece}/{KEY_RANGE}={keys}')}'"
+                for keys, pieces in stored.pieces.items() for piece in pieces)
             self.spark.sql(f"ALTER TABLE {name} ADD {places}")
 
     def _point(self, layer: str, table: str, stored: Stored) -> None:
@@ -129,7 +133,7 @@ class Warehouse:
         """A stored table or view, read by name."""
         if not self.exists(layer, table):
             raise LookupError(f"{layer} table {table!r} does not exist in {self.root}")
-        return self.spark.table(self.full_name(layer, table)).drop(KEY_RANGE)
+        return self.spark.table(self.full_name(layer, table)).drop(KEY_RANGE, RANGE_PIECE)
 
     def create_view(self, table: str, query: str) -> None:
         """A staging view that lasts; ``{warehouse}`` in the query stands for the databases' prefix."""
@@ -148,19 +152,20 @@ class Warehouse:
         stored = Stored(folder="b" if old and old.folder == "a" else "a", **state)
         if stored.key:
             df = df.withColumn(KEY_RANGE, self.key_range(df, stored)).hint("rebalance", KEY_RANGE)
+            df = df.withColumn(RANGE_PIECE, F.lit(0))
         stored = replace(stored, columns=[(f.name, f.dataType.simpleString()) for f in df.schema])
         path = f"{layer}/{table}/{stored.folder}"
-        self._write(df.withColumn(TURN, F.lit(0)) if stored.key else df, path, stored.key, "static")
+        self._write(df, path, stored.key, "static")
         if stored.key:
-            folders = file_names(self.spark, f"{self.root}/{path}/{TURN}=0")
-            stored = replace(stored, turns={f.split("=")[1]: 0 for f in folders if f.startswith(KEY_RANGE)})
+            folders = file_names(self.spark, f"{self.root}/{path}/{RANGE_PIECE}=0")
+            stored = replace(stored, pieces={f.split("=")[1]: [0] for f in folders if f.startswith(KEY_RANGE)})
         self._point(layer, table, stored)
         self._register(layer, table, stored)
         self.finish(layer, table, again=False)
 
     def _write(self, df: DataFrame, path: str, ranged: object, mode: str) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        (writer.partitionBy(TURN, KEY_RANGE) if ranged else writer).parquet(f"{self.root}/{path}")
+        (writer.partitionBy(RANGE_PIECE, KEY_RANGE) if ranged else writer).parquet(f"{self.root}/{path}")
 
     @staticmethod
     def key_range(df: DataFrame, stored: Stored) -> Column:
@@ -169,32 +174,50 @@ class Warehouse:
             return F.expr(f"`{stored.key}` DIV {stored.range_size}L")
         return F.pmod(F.xxhash64(stored.key), F.lit(stored.range_size))
 
+    @staticmethod
+    def _folder_name(key_range: int | None) -> str:
+        return NO_RANGE if key_range is None else str(key_range)
+
     def touched_ranges(self, table: str, batch: DataFrame) -> list[int | None]:
         """The key ranges of a raw table that the keys of a batch fall into."""
         return [row[0] for row in batch.select(self.key_range(batch, self.stored("raw", table))).distinct().collect()]
 
+    def scattered_ranges(self, table: str, ranges: list[int | None]) -> list[int | None]:
+        """Those of some key ranges whose rows lie in as many pieces as are allowed."""
+        pieces = self.stored("raw", table).pieces
+        return [r for r in ranges if len(pieces.get(self._folder_name(r), ())) >= MAX_PIECES]
+
     def read_ranges(self, table: str, ranges: list[int | None]) -> DataFrame:
         """Rows of a raw table in some key ranges."""
         column = F.col(KEY_RANGE)
         touched = column.isin([r for r in ranges if r is not None])
         rows = self.spark.table(self.full_name("raw", table))
-        return rows.where(touched | column.isNull() if None in ranges else touched).drop(KEY_RANGE)
+        return rows.where(touched | column.isNull() if None in ranges else touched).drop(KEY_RANGE, RANGE_PIECE)
 
-    def overwrite_ranges(self, table: str, df: DataFrame, ranges: list[int | None], grouped: bool = False,
-                         **state) -> None:
-        """Make ``df`` the content of some key ranges of a raw table.
+    def update_ranges(self, table: str, df: DataFrame, ranges: list[int | None], rewritten: list[int | None],
+                      grouped: bool = False, **state) -> None:
+        """Store ``df`` in some key ranges of a raw table: in place of the rows of those in ``rewritten``,
+        and besides the rows of the others.
 
         Each range must have rows in ``df``. With ``grouped`` its partitions hold few ranges each, as
         when read from the table, and are written as they are.
         """
         old = self.stored("raw", table)
-        names = [NO_RANGE if r is None else str(r) for r in ranges]
-        turns = {name: 1 - old.turns.get(name, 1) for name in names}
+        pieces, replaced, names = dict(old.pieces), [], {}
+        for key_range in ranges:
+            name = self._folder_name(key_range)
+            held = old.pieces.get(name, [])
+            unused = next(n for n in itertools.count() if n not in held)
+            names.setdefault(unused, []).append(name)
+            if key_range in rewritten:
+                replaced += [(name, piece) for piece in held]
+                held = []
+            pieces[name] = [*held, unused]
         df = df.withColumn(KEY_RANGE, self.key_range(df, old))
         name = F.coalesce(F.col(KEY_RANGE).cast("string"), F.lit(NO_RANGE))
-        df = df.withColumn(TURN, name.isin([n for n in names if turns[n]]).cast("int"))
+        df = df.withColumn(RANGE_PIECE, F.coalesce(*[F.when(name.isin(same), F.lit(n)) for n, same in names.items()]))
         self._write(df if grouped else df.hint("rebalance", KEY_RANGE), f"raw/{table}/{old.folder}", True, "dynamic")
-        stored = replace(old, turns=old.turns | turns, replaced=[n for n in names if n in old.turns], **state)
+        stored = replace(old, pieces=pieces, replaced=replaced, **state)
         self._point("raw", table, stored)
         self._register("raw", table, stored)
         self.finish("raw", table, again=False)
@@ -205,9 +228,9 @@ class Warehouse:
         self.finish("raw", table, again=False)
 
     def finish(self, layer: str, table: str, again: bool = True) -> None:
-        """Empty the folders that changed ranges had before and log the load, if that is left to do.
+        """Empty the pieces that rewritten ranges had before and log the load, if that is left to do.
 
-        All may be repeated: only unused folders are emptied, and a load is logged once. The load
+        All may be repeated: only unused pieces are emptied, and a load is logged once. The load
         itself calls this with ``again`` off, as nothing can be in the log yet. Otherwise the session
         also learns what other sessions have changed in the table.
         """
@@ -223,10 +246,10 @@ class Warehouse:
         self._point(layer, table, replace(stored, replaced=(), unlogged=None))
 
     def _blank(self, stored: Stored) -> DataFrame:
-        """One empty row for each folder that holds the rows of before; it takes their place."""
-        unused = [F.struct(F.lit(1 - stored.turns[name]).alias(TURN),
+        """One empty row for each piece that holds the rows of before; it takes their place."""
+        unused = [F.struct(F.lit(piece).alias(RANGE_PIECE),
                            F.lit(None if name == NO_RANGE else int(name)).cast("long").alias(KEY_RANGE))
-                  for name in stored.replaced]
+                  for name, piece in stored.replaced]
         return self.spark.range(0, 1, 1, 1).select(F.lit(None).cast("int").alias("empty"), F.inline(F.array(*unused)))
 
     # --------------------------------------------------------------- metrics

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bankmart.plans import loads, sharing
 from bankmart.sources.tables import ParquetSource
-from bankmart.sources.warehouse import Warehouse
+from bankmart.sources.warehouse import MAX_PIECES, Warehouse
 from bankmart.streaming import loads as stream_loads
 from tests.oracle import rows_of
 from tests.seed import write_seed
@@ -97,6 +97,28 @@ def test_an_upsert_writes_each_changed_range_once(spark, wh, monkeypatch):
     assert wh.read_raw("loans").count() == 100
 
 
+def test_new_keys_are_added_without_rewriting_their_range(spark, wh):
+    loads.load_batch(wh, loans(spark, 200, 1), loads.EXTRACT_SPEC, 0, use_mark=False)
+    before = files_of(f"{wh.root}/raw/loans/a")
+    loads.load_batch(wh, loans(spark, 201, 1), loads.EXTRACT_SPEC, 0, use_mark=False)
+    after = files_of(f"{wh.root}/raw/loans/a")
+    assert before == {f: after.get(f) for f in before}
+    assert len(after) == len(before) + 1
+    assert {r.id for r in wh.read_raw("loans").collect()} == {*range(100), 200, 201}
+
+
+def test_a_range_of_many_pieces_is_written_as_one(spark, wh):
+    stored = []
+    for key in range(200, 201 + MAX_PIECES):
+        loads.load_batch(wh, loans(spark, key, 1), loads.EXTRACT_SPEC, 0, use_mark=False)
+        stored.append(len(wh.stored("raw", "loans").pieces["20"]))
+    assert stored == [*range(1, MAX_PIECES + 1), 1]
+    loads.load_batch(wh, loans(spark, 203, 1, "paid"), loads.EXTRACT_SPEC, 0, use_mark=False)
+    rows = wh.read_raw("loans").where("id >= 200").collect()
+    assert sorted((r.id, r.status) for r in rows) == [
+        (key, "paid" if key == 203 else "active") for key in range(200, 201 + MAX_PIECES)]
+
+
 def test_a_later_session_finds_tables_by_name_and_goes_on(spark, tmp_path):
     folder = write_seed(spark, str(tmp_path / "src"))
     first = Warehouse(spark, str(tmp_path / "wh"), "first")
