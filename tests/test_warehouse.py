@@ -119,6 +119,32 @@ def test_a_range_of_many_pieces_is_written_as_one(spark, wh):
         (key, "paid" if key == 203 else "active") for key in range(200, 201 + MAX_PIECES)]
 
 
+@pytest.fixture()
+def raw_writes(monkeypatch):
+    """How many rows each write into the raw layer had."""
+    real, written = Warehouse._write, []
+
+    def counting(self, df, path, *args):
+        if path.startswith("raw/"):
+            written.append(df.count())
+        return real(self, df, path, *args)
+    monkeypatch.setattr(Warehouse, "_write", counting)
+    return written
+
+
+@pytest.fixture()
+def three_extracts(spark, tmp_path):
+    """Five loans, and three made-up extracts with one new loan each."""
+    return write_seed(spark, str(tmp_path / "src"), loan_extract=[
+        (10 + seq, 1, None, "active", None, f"2024-0{seq + 1}-01", seq, "core") for seq in (1, 2, 3)])
+
+
+def test_a_stream_of_extracts_writes_only_the_new_loans(spark, three_extracts, raw_writes):
+    got = stream_loads.stream_loan_extract_upsert(spark, three_extracts, input_ended=True)
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5, 11, 12, 13]
+    assert raw_writes == [5, 1, 1, 1]
+
+
 def test_a_later_session_finds_tables_by_name_and_goes_on(spark, tmp_path):
     folder = write_seed(spark, str(tmp_path / "src"))
     first = Warehouse(spark, str(tmp_path / "wh"), "first")
