@@ -145,6 +145,17 @@ def test_a_stream_of_extracts_writes_only_the_new_loans(spark, three_extracts, r
     assert raw_writes == [5, 1, 1, 1]
 
 
+def test_complete_extracts_write_only_the_new_loans(spark, three_extracts, raw_writes):
+    feed = spark.read.parquet(f"{three_extracts}/loan_extract.parquet").selectExpr(
+        "id AS record_id", "* EXCEPT (source_system)")
+    feed.write.parquet(f"{three_extracts}/loan_feed.parquet")
+    feed.selectExpr("record_id AS extract_id", "extract_seq", "1L AS n_records").write.parquet(
+        f"{three_extracts}/loan_feed_manifest.parquet")
+    got = stream_loads.stream_complete_loan_extracts(spark, three_extracts)
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5, 11, 12, 13]
+    assert raw_writes == [5, 1, 1, 1]
+
+
 def test_a_later_session_finds_tables_by_name_and_goes_on(spark, tmp_path):
     folder = write_seed(spark, str(tmp_path / "src"))
     first = Warehouse(spark, str(tmp_path / "wh"), "first")
