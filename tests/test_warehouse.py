@@ -139,6 +139,12 @@ def three_extracts(spark, tmp_path):
         (10 + seq, 1, None, "active", None, f"2024-0{seq + 1}-01", seq, "core") for seq in (1, 2, 3)])
 
 
+def test_a_resumed_load_writes_only_the_new_loans(spark, three_extracts, raw_writes):
+    got = loads.resume_loan_extracts(spark, three_extracts, stop_after=1)
+    assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5, 11, 12, 13]
+    assert raw_writes == [5, 1, 1, 1]
+
+
 def test_a_stream_of_extracts_writes_only_the_new_loans(spark, three_extracts, raw_writes):
     got = stream_loads.stream_loan_extract_upsert(spark, three_extracts, input_ended=True)
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4, 5, 11, 12, 13]
